@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.plans import customers, kpis, products, quality, reports
+from starmart.session import run_folder
 from starmart.sources.tables import read_star, read_table
 
 
@@ -59,3 +60,208 @@ def category_yearly(spark: SparkSession, root: str) -> DataFrame:
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
     star = read_star(spark, root)
     return reports.category_performance(star.fact, star.products)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_counts(read_star(spark, root).tables())
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_keys(read_star(spark, root))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(read_star(spark, root).tables())
+
+
+def null_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_audit(_fact(spark, root))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.revenue_reconciliation(_fact(spark, root))
+
+
+def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.date_coverage(_fact(spark, root))
+
+
+def blank_text_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = read_star(spark, root).tables()
+    return quality.blank_text_audit({k: t[k] for k in ("fact_sales", "dim_customers", "dim_products", "dim_locations")})
+
+
+def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_duplicates(read_star(spark, root).tables())
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(_fact(spark, root))
+
+
+def ship_before_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ship_before_order(_fact(spark, root))
+
+
+def product_cost_drift(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return quality.product_cost_drift(star.fact, star.products)
+
+
+def validate_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the fourteen checks, write them as a table and return the stored results."""
+    results = quality.validate(read_star(spark, root))
+    target = target or run_folder(spark, "validate_star")
+    results.coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- KPIs and analyses
+
+
+def _as_of(spark, root):
+    return kpis.calendar_end(read_table(spark, root, "dim_date"))
+
+
+def blended_margin(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.blended_margin(_fact(spark, root))
+
+
+def yearly_growth(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.yearly_growth(_fact(spark, root))
+
+
+def quarter_over_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.quarter_over_quarter_growth(_fact(spark, root))
+
+
+def ytd_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.ytd_running_revenue(_fact(spark, root))
+
+
+def market_year_growth(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.market_year_growth(star.fact, star.locations)
+
+
+def quartile_contribution(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.quartile_contribution(star.fact, star.customers)
+
+
+def category_margin_rank(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.category_margin_rank(star.fact, star.products)
+
+
+def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.regional_revenue(star.fact, star.locations)
+
+
+def current_marketing_spend(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.current_spend(read_table(spark, root, "marketing_spend"))
+
+
+def customer_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.customer_acquisition_cost(
+        read_table(spark, root, "marketing_spend"), read_table(spark, root, "dim_customers")
+    )
+
+
+def acquisition_cost_by_market(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.acquisition_cost_by_market(read_table(spark, root, "marketing_spend"), star.fact, star.locations)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.customer_lifetime_value(star.fact, star.customers, _as_of(spark, root))
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return kpis.executive_kpis(star.fact, star.customers, star.products)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(_fact(spark, root))
+
+
+def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(_fact(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_scores(_fact(spark, root), _as_of(spark, root))
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_gaps(_fact(spark, root))
+
+
+def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.lapsed_customers(_fact(spark, root), _as_of(spark, root))
+
+
+def segment_monthly_mix(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return customers.segment_monthly_mix(star.fact, star.customers)
+
+
+def basket_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return customers.basket_statistics(_fact(spark, root))
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return customers.order_value_percentiles(_fact(spark, root))
+
+
+def subcategory_margin(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.subcategory_margin(star.fact, star.products)
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.top_products_per_category(star.fact, star.products)
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_abc_classes(_fact(spark, root))
+
+
+def price_realization(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.price_realization(star.fact, star.products)
+
+
+def discount_band_margin(spark: SparkSession, root: str) -> DataFrame:
+    return products.discount_band_margin(_fact(spark, root))
+
+
+def ship_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return products.ship_lead_time(_fact(spark, root))
+
+
+def fiscal_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.fiscal_quarter_revenue(star.fact, star.dates)
+
+
+def weekday_revenue(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.weekday_revenue(star.fact, star.dates)
+
+
+def daily_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.daily_revenue_anomalies(star.fact, star.dates)
+
+
+def geography_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.geography_drilldown(star.fact, star.locations)

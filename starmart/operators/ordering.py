@@ -148,3 +148,45 @@ def nearest_rank_percentiles(
         target = F.greatest(F.lit(1), F.ceil(F.col("_n") * p / F.lit(100)))
         aggs.append(F.max(F.when(F.col(POS) == target, F.col(value))).alias(nm))
     return positioned.groupBy(*group).agg(*aggs)
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[Column], name: str = "running_total") -> DataFrame:
+    """Running sum of ``value`` over all rows in ``order`` (this row included).
+
+    The rows are range-sorted once; per-partition totals (one row per
+    partition) give each partition's starting offset, and the running sum
+    inside a partition is a window partitioned by the partition id, so no
+    single task ever sees more than one range partition.
+    """
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    tagged = cut_lineage(tagged)
+    sums = tagged.groupBy("_part").agg(F.sum(value).alias("_psum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.sum("_psum").over(before).alias("_off"))
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    local = F.sum(value).over(inside)
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(local, F.lit(0)))
+        .drop("_part", "_mid", "_off")
+    )
+
+
+def count_strictly_before(df: DataFrame, value: str, *, descending: bool = False, name: str = "before") -> DataFrame:
+    """Add the number of rows whose ``value`` sorts strictly before this row's.
+
+    Rows are first counted per distinct value (combined map-side), the
+    running count runs over the distinct values only, and the result is
+    joined back on the value.  Null values sort last.
+    """
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    v = F.col(value)
+    key = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    cum = running_total(hist, "_cnt", [key], name="_cum").select(
+        value, (F.col("_cum") - F.col("_cnt")).alias(name)
+    )
+    return join_null_safe(df, cum, [value])
