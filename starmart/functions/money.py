@@ -31,10 +31,14 @@ def total(c) -> Column:
     return F.sum(col_(c)).cast(TOTAL)
 
 
-def ratio(num, den) -> Column:
-    """Exact ``num / den`` with 14 decimal places; null for a zero or null divisor."""
-    n = col_(num).cast(RATIO_OPERAND)
-    d = col_(den).cast(RATIO_OPERAND)
+def ratio(num, den, num_type: str = RATIO_OPERAND, den_type: str = RATIO_OPERAND) -> Column:
+    """Exact ``num / den`` with at least 12 decimal places; null for a zero or null divisor.
+
+    Operands default to two decimal places; pass a wider type for operands
+    with more (a discounted quantity has four).
+    """
+    n = col_(num).cast(num_type)
+    d = col_(den).cast(den_type)
     return F.when(d != 0, n / d)
 
 

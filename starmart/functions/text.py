@@ -52,7 +52,7 @@ def is_padded(c) -> Column:
 def parse_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd, else null."""
     t = clean(c)
-    return F.when(t.rlike(DATE_RE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_RE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_money(c, type_: str = "decimal(18,2)") -> Column:

@@ -9,9 +9,11 @@ without one they write to a fresh folder under the cluster's shared root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import customers, kpis, products, quality, reports
+from starmart.plans import customers, kpis, products, quality, reports, star_build
 from starmart.session import run_folder
+from starmart.sources import export, merge, warehouse
 from starmart.sources.tables import read_star, read_table
 
 
@@ -265,3 +267,88 @@ def daily_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def geography_drilldown(spark: SparkSession, root: str) -> DataFrame:
     star = read_star(spark, root)
     return products.geography_drilldown(star.fact, star.locations)
+
+
+# ---------------------------------------------------------------- export, star build and warehouse
+
+
+def _export(spark, root):
+    return read_table(spark, root, "order_export")
+
+
+def typed_export(spark: SparkSession, root: str) -> DataFrame:
+    return export.typed_export(_export(spark, root))
+
+
+def quarantine_export_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write rejected rows with their raw fields and reason; return (row_id, source_file, exported_at, reason)."""
+    target = target or run_folder(spark, "quarantine")
+    export.quarantined(_export(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("row_id", "source_file", "exported_at", "reason")
+
+
+def build_dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    return star_build.build_dim_customers(star_build.usable_rows(_export(spark, root)))
+
+
+def build_dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return star_build.build_dim_products(star_build.usable_rows(_export(spark, root)))
+
+
+def build_dim_locations(spark: SparkSession, root: str) -> DataFrame:
+    return star_build.build_dim_locations(star_build.usable_rows(_export(spark, root)))
+
+
+def build_fact_from_export(spark: SparkSession, root: str) -> DataFrame:
+    return star_build.build_fact_from_export(star_build.usable_rows(_export(spark, root)))
+
+
+def export_to_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split the export into the five star tables under ``target`` and count their rows.
+
+    Unusable current rows are quarantined with their reason beside the tables.
+    """
+    target = target or run_folder(spark, "export_to_star")
+    raw = _export(spark, root)
+    star_build.unusable_rows(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
+    tables = star_build.split_export(raw)
+    frames = []
+    for name, df in tables.items():
+        path = f"{target}/{name}"
+        warehouse.write_table(df, path, name)
+        frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    return quality.union_all(frames)
+
+
+def partitioned_fact_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the fact partitioned by order date and clustered by customer and product; read it back."""
+    target = target or run_folder(spark, "fact_sales")
+    warehouse.write_fact(_fact(spark, root), target)
+    return warehouse.read_fact(spark, target)
+
+
+def load_star(spark: SparkSession, root: str, database: str = "sales_dw", location: str | None = None) -> DataFrame:
+    location = location or run_folder(spark, database)
+    return warehouse.load_star(spark, read_star(spark, root).tables(), database, location)
+
+
+def bi_extract(spark: SparkSession, root: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write the denormalized star snapshot for BI tools and return it as stored."""
+    star = read_star(spark, root)
+    target = target or run_folder(spark, "bi_extract")
+    snapshot = warehouse.star_join(star.fact, star.customers, star.products, star.locations, star.dates)
+    warehouse.export_extract(snapshot, target, fmt)
+    if fmt == "parquet":
+        return spark.read.parquet(target)
+    return spark.read.schema(snapshot.schema).option("header", True).csv(target)
+
+
+def late_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    return export.late_rows_per_file(_export(spark, root))
+
+
+def upsert_export_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the export into a current-state table keyed by row_id and return the table."""
+    target = target or run_folder(spark, "order_lines")
+    return merge.upsert(spark, _export(spark, root), target)
