@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import customers, kpis, products, quality, reports, star_build
+from starmart.operators import itemsets
+from starmart.plans import approx, customers, kpis, products, quality, reports, star_build
 from starmart.session import run_folder
 from starmart.sources import export, merge, warehouse
 from starmart.sources.tables import read_star, read_table
@@ -352,3 +353,34 @@ def upsert_export_rows(spark: SparkSession, root: str, target: str | None = None
     """Merge the export into a current-state table keyed by row_id and return the table."""
     target = target or run_folder(spark, "order_lines")
     return merge.upsert(spark, _export(spark, root), target)
+
+
+# ---------------------------------------------------------------- baskets and estimates
+
+
+def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.pair_affinity(_fact(spark, root))
+
+
+def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.frequent_itemsets(_fact(spark, root))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_fact(spark, root))
+
+
+def approx_line_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_line_value_quantiles(_fact(spark, root))
+
+
+def approx_revenue_quartile_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_revenue_quartile_cutoffs(_fact(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(_fact(spark, root))
+
+
+def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_column_profile(_fact(spark, root))

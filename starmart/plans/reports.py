@@ -28,7 +28,10 @@ from starmart.functions import rules as R
 from starmart.functions.text import utrim
 from starmart.operators.ordering import ntile, rank
 
-SALES_MONTH = F.trunc("order_date", "month")
+
+def sales_month():
+    """First day of the order date's month."""
+    return F.trunc("order_date", "month")
 
 
 # --------------------------------------------------------------------------- monthly
@@ -40,7 +43,7 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     Rows with a null order date form one month whose ``sales_month`` is null.
     """
     return (
-        fact.groupBy(SALES_MONTH.alias("sales_month"))
+        fact.groupBy(sales_month().alias("sales_month"))
         .agg(
             M.total("sales_amount").alias("total_revenue"),
             M.total("profit_amount").alias("total_profit"),
@@ -68,7 +71,7 @@ def monthly_growth_frame(monthly: DataFrame) -> DataFrame:
 def monthly_growth(fact: DataFrame) -> DataFrame:
     """Month-over-month growth report, one row per month present."""
     g = monthly_growth_frame(
-        fact.groupBy(SALES_MONTH.alias("sales_month")).agg(M.total("sales_amount").alias("total_revenue"))
+        fact.groupBy(sales_month().alias("sales_month")).agg(M.total("sales_amount").alias("total_revenue"))
     )
     rev, prev = F.col("total_revenue"), F.col("prev_month_revenue")
     return g.select(

@@ -77,3 +77,15 @@ def month(c: str) -> str:
 
 def tot(x: str) -> str:
     return f"CAST(SUM({x}) AS DECIMAL(38,2))"
+
+
+def div_scaled(n: str, d: str, places: int) -> str:
+    """``n / d`` for integer n and d, rounded half away from zero to ``places`` decimals."""
+    k = 10 ** places
+    N = f"CAST(({n}) AS HUGEINT)"
+    D = f"CAST(({d}) AS HUGEINT)"
+    q = f"((2 * {k} * abs({N}) + abs({D})) // (2 * abs({D})))"
+    return (
+        f"(CASE WHEN ({d}) <> 0 THEN CAST(CAST(sign({N}) * sign({D}) * {q} AS DECIMAL(38,0)) "
+        f"* CAST(1 AS DECIMAL(38,{places})) / {k} AS DECIMAL(38,{places})) END)"
+    )
