@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import itemsets
-from starmart.plans import approx, customers, kpis, products, quality, reports, star_build
+from starmart.plans import approx, customers, kpis, models, products, quality, reports, star_build
 from starmart.session import run_folder
 from starmart.sources import export, merge, warehouse
+from starmart.streaming import export_stream
 from starmart.sources.tables import read_star, read_table
 
 
@@ -384,3 +385,54 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_column_profile(_fact(spark, root))
+
+
+# ---------------------------------------------------------------- streaming over export files
+
+EXPORT_FILES = "order_export*.parquet"
+
+
+def incremental_export_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "incremental_export_load")
+    return export_stream.incremental_export_load(spark, root, out, pattern=EXPORT_FILES)
+
+
+def stream_dedup_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "stream_dedup_export")
+    return export_stream.dedup_export(spark, root, out, pattern=EXPORT_FILES)
+
+
+def stream_late_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "stream_late_rows")
+    return export_stream.route_late_rows(spark, root, out, pattern=EXPORT_FILES)
+
+
+def stream_file_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "stream_file_quality")
+    return export_stream.stream_file_quality(spark, root, out, pattern=EXPORT_FILES)
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or run_folder(spark, "stream_monthly_revenue")
+    return export_stream.stream_monthly_revenue(spark, root, out, pattern=EXPORT_FILES)
+
+
+# ---------------------------------------------------------------- models
+
+
+def kmeans_customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.kmeans_customer_segments(_fact(spark, root), _as_of(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.revenue_forecast(_fact(spark, root))
+
+
+def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return models.churn_propensity(star.fact, star.customers, _as_of(spark, root))
+
+
+def ltv_prediction(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return models.ltv_prediction(star.fact, star.customers, _as_of(spark, root))
