@@ -436,3 +436,8 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 def ltv_prediction(spark: SparkSession, root: str) -> DataFrame:
     star = read_star(spark, root)
     return models.ltv_prediction(star.fact, star.customers, _as_of(spark, root))
+
+
+def discount_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.discount_elasticity(star.fact, star.products)

@@ -241,3 +241,48 @@ def geography_drilldown(fact: DataFrame, locations: DataFrame) -> DataFrame:
     name = F.when(level == 0, "city").when(level == 1, "state").when(level == 3, "region") \
         .when(level == 7, "country").when(level == 15, "market").otherwise("total")
     return g.select(name.alias("geo_level"), *GEO_LEVELS, "revenue", "orders")
+
+
+def discount_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Least-squares fit of units sold against discount per trimmed sub-category.
+
+    Each product contributes additive sufficient statistics (count, sums of
+    x, y, xy, x^2, y^2 and the ranges of x and y), combined map-side and
+    scaled by how often the product key occurs in the dimension, so the fit
+    never needs the raw lines in one place.  A constant x (or y) is detected
+    exactly from its range, not from a floating-point variance.
+    """
+    x = F.col("discount_pct").cast("double")
+    y = F.col("quantity").cast("double")
+    per = (
+        fact.where(F.col("quantity").isNotNull() & F.col("discount_pct").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+            F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
+            F.min("discount_pct").alias("x_lo"), F.max("discount_pct").alias("x_hi"),
+            F.min("quantity").alias("y_lo"), F.max("quantity").alias("y_hi"),
+        )
+    )
+    dims = products.groupBy("product_key", utrim("sub_category").alias("sub_category")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    j = per.join(dims, "product_key")
+    m = F.col("_copies")
+    g = j.groupBy("sub_category").agg(
+        F.sum(F.col("n") * m).alias("n"), F.sum(F.col("sx") * m).alias("sx"), F.sum(F.col("sy") * m).alias("sy"),
+        F.sum(F.col("sxy") * m).alias("sxy"), F.sum(F.col("sxx") * m).alias("sxx"), F.sum(F.col("syy") * m).alias("syy"),
+        F.min("x_lo").alias("x_lo"), F.max("x_hi").alias("x_hi"), F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi"),
+    )
+    n = F.col("n").cast("double")
+    cxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    cxx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    cyy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    fit = (F.col("n") >= 2) & (F.col("x_lo") != F.col("x_hi"))
+    slope = F.when(fit, cxy / cxx)
+    return g.select(
+        "sub_category", F.col("n").cast("long").alias("n"),
+        slope.alias("slope"),
+        F.when(fit, (F.col("sy") - slope * F.col("sx")) / n).alias("intercept"),
+        F.when(fit & (F.col("y_lo") != F.col("y_hi")), cxy * cxy / (cxx * cyy)).alias("r_squared"),
+    )

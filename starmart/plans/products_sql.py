@@ -158,3 +158,16 @@ SELECT itemset, CAST(size AS BIGINT) AS size, CAST(orders AS BIGINT) AS orders F
 UNION ALL SELECT itemset, CAST(size AS BIGINT), CAST(orders AS BIGINT) FROM two
 UNION ALL SELECT itemset, CAST(size AS BIGINT), CAST(orders AS BIGINT) FROM three
 """
+
+DISCOUNT_ELASTICITY_SQL = """
+SELECT trim(p.sub_category) AS sub_category, CAST(COUNT(*) AS BIGINT) AS n,
+       CASE WHEN COUNT(*) >= 2 AND min(f.discount_pct) <> max(f.discount_pct)
+            THEN regr_slope(CAST(f.quantity AS DOUBLE), CAST(f.discount_pct AS DOUBLE)) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND min(f.discount_pct) <> max(f.discount_pct)
+            THEN regr_intercept(CAST(f.quantity AS DOUBLE), CAST(f.discount_pct AS DOUBLE)) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 AND min(f.discount_pct) <> max(f.discount_pct) AND min(f.quantity) <> max(f.quantity)
+            THEN regr_r2(CAST(f.quantity AS DOUBLE), CAST(f.discount_pct AS DOUBLE)) END AS r_squared
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.quantity IS NOT NULL AND f.discount_pct IS NOT NULL
+GROUP BY 1
+"""
