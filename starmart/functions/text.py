@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import col_
 
-# Unicode-aware white space, used for trimming and blank tests.
-_WS = r"(?U)^\s+|\s+$"
+# Unicode white space: the characters Python's str.isspace accepts.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONEY_RE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -28,8 +32,8 @@ SHIP_MODES = ("Standard Class", "Second Class", "First Class", "Same Day")
 
 
 def utrim(c) -> Column:
-    """Trim surrounding white space, Unicode white space included."""
-    return F.regexp_replace(col_(c), _WS, "")
+    """Trim surrounding white space, Unicode white space included (a character scan, no regex)."""
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def clean(c) -> Column:
@@ -49,29 +53,42 @@ def is_padded(c) -> Column:
     return col_(c).isNotNull() & (t != "") & (t != col_(c))
 
 
-def parse_date(c) -> Column:
-    """A real calendar date written yyyy-MM-dd, else null."""
-    t = clean(c)
+def date_text(t: Column) -> Column:
+    """Parse already-trimmed text as a real calendar date written yyyy-MM-dd, else null."""
     return F.when(t.rlike(DATE_RE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def parse_money(c, type_: str = "decimal(18,2)") -> Column:
-    """An optional minus, digits and at most two decimals, else null."""
-    t = clean(c)
+def money_text(t: Column, type_: str = "decimal(18,2)") -> Column:
+    """Parse already-trimmed text: an optional minus, digits and at most two decimals."""
     return F.when(t.rlike(MONEY_RE), t.try_cast(type_))
 
 
-def parse_integer(c) -> Column:
-    t = clean(c)
+def integer_text(t: Column) -> Column:
     return F.when(t.rlike(INTEGER_RE), t.try_cast("bigint"))
 
 
-def parse_fraction(c, type_: str = "decimal(9,4)") -> Column:
-    """Digits with an optional dot and decimals (no sign, no percent), else null."""
-    t = clean(c)
+def fraction_text(t: Column, type_: str = "decimal(9,4)") -> Column:
+    """Parse already-trimmed text: digits with an optional dot and decimals (no sign, no percent)."""
     return F.when(t.rlike(FRACTION_RE), t.try_cast(type_))
 
 
+def parse_date(c) -> Column:
+    """A real calendar date written yyyy-MM-dd (after trimming), else null."""
+    return date_text(clean(c))
+
+
+def parse_money(c, type_: str = "decimal(18,2)") -> Column:
+    return money_text(clean(c), type_)
+
+
+def parse_integer(c) -> Column:
+    return integer_text(clean(c))
+
+
+def parse_fraction(c, type_: str = "decimal(9,4)") -> Column:
+    return fraction_text(clean(c), type_)
+
+
 def canonical(c, forms: tuple[str, ...], fallback_lower: bool = False) -> Column:
     """Map text that matches one of ``forms`` (trimmed, case ignored) to that form.
 

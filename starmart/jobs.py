@@ -311,9 +311,11 @@ def export_to_star(spark: SparkSession, root: str, target: str | None = None) ->
     Unusable current rows are quarantined with their reason beside the tables.
     """
     target = target or run_folder(spark, "export_to_star")
-    raw = _export(spark, root)
-    star_build.unusable_rows(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
-    tables = star_build.split_export(raw)
+    # The latest version per row_id is computed once and staged beside the tables.
+    star_build.current_with_reason(_export(spark, root)).write.mode("overwrite").parquet(f"{target}/current_rows")
+    current = spark.read.parquet(f"{target}/current_rows")
+    current.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
+    tables = star_build.split_usable(star_build.usable_from_current(current))
     frames = []
     for name, df in tables.items():
         path = f"{target}/{name}"

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starmart.functions.text import clean
 from starmart.session import cut_lineage
-from starmart.sources.export import PARSERS, _bad, typed_export
+from starmart.sources.export import _bad, _trimmed, _typed_columns, with_trimmed
 
 # Fields whose format an upsert checks, and fields it requires.
 CHECKED = ("order_date", "ship_date", "sales", "profit", "quantity")
@@ -35,9 +34,10 @@ def upsert_accepted(export: DataFrame) -> DataFrame:
         cond = ~_bad(c)
         ok = cond if ok is None else ok & cond
     for c in REQUIRED:
-        present = F.col(c).isNotNull() if c == "row_id" else clean(c).isNotNull()
+        present = F.col(c).isNotNull() if c == "row_id" else F.col(_trimmed(c)).isNotNull()
         ok = ok & present
-    return typed_export(export.where(ok)).select(*STATE_COLUMNS)
+    typed = with_trimmed(export).where(ok).select(*_typed_columns(), "source_file", "exported_at")
+    return typed.select(*STATE_COLUMNS)
 
 
 def latest_per_row(rows: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from starmart.functions.text import clean, parse_date, parse_integer, parse_money
+from starmart.functions.text import clean, parse_date, parse_money
 from starmart.schema import ORDER_EXPORT
-from starmart.sources.export import accepted, quarantined
+from starmart.sources.export import _bad, _trimmed, accepted, quarantined, with_trimmed
 
 BATCH = "batch_id"
 # Columns of the typed order-line folder the incremental load appends to.
@@ -152,13 +152,12 @@ def route_late_rows(spark: SparkSession, source: str, out: str, *, lag_days: int
 
 
 def _stream_rejected() -> F.Column:
+    """Rejection rule of the per-file report, over ``with_trimmed`` columns."""
     bad = None
-    for c, parser in (("order_date", parse_date), ("ship_date", parse_date), ("sales", parse_money),
-                      ("profit", parse_money), ("quantity", parse_integer)):
-        cond = clean(c).isNotNull() & parser(c).isNull()
-        bad = cond if bad is None else bad | cond
+    for c in ("order_date", "ship_date", "sales", "profit", "quantity"):
+        bad = _bad(c) if bad is None else bad | _bad(c)
     for c in ("order_id", "order_date", "customer_id", "product_id"):
-        bad = bad | clean(c).isNull()
+        bad = bad | F.col(_trimmed(c)).isNull()
     return bad | F.col("row_id").isNull()
 
 
@@ -169,7 +168,7 @@ def file_quality(rows: DataFrame, history: DataFrame) -> DataFrame:
     (row_id, exported_at) pair seen, used to find corrections (row ids that
     also occur with an earlier export time).
     """
-    per_file = rows.groupBy("source_file").agg(
+    per_file = with_trimmed(rows).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(_stream_rejected()).alias("rejected_rows"),
         F.count_distinct("row_id", "exported_at").alias("_distinct"),
