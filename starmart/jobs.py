@@ -443,3 +443,11 @@ def ltv_prediction(spark: SparkSession, root: str) -> DataFrame:
 def discount_elasticity(spark: SparkSession, root: str) -> DataFrame:
     star = read_star(spark, root)
     return products.discount_elasticity(star.fact, star.products)
+
+
+def report_join_losses(spark: SparkSession, root: str) -> DataFrame:
+    return quality.report_join_losses(read_star(spark, root))
+
+
+def customer_value_migration(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_value_migration(_fact(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import money as M
 from starmart.functions.text import SEGMENTS, canonical
-from starmart.operators.ordering import count_strictly_before, nearest_rank_percentiles
+from starmart.operators.ordering import count_strictly_before, nearest_rank_percentiles, ntile
 
 
 def _dated_customer_lines(fact: DataFrame) -> DataFrame:
@@ -200,3 +200,33 @@ def order_value_percentiles(fact: DataFrame) -> DataFrame:
         "order_month", F.col("count").cast("long").alias("orders"),
         "p50_order_value", "p90_order_value", "p99_order_value",
     ).orderBy("order_month")
+
+
+def customer_value_migration(fact: DataFrame, year_a: int = 2024, year_b: int = 2025) -> DataFrame:
+    """How customers move between revenue quartiles from one calendar year to the next.
+
+    Within each year, customers with lines that year are cut into revenue
+    quartiles (NTILE(4) by revenue descending, nulls last, ties by customer
+    key; 1 is the top quarter); a customer with no line in a year has
+    quartile 0.  One row per (from_quartile, to_quartile) with customers and
+    their revenue in each year.
+    """
+    def quartiles(year: int, q: str, rev: str) -> DataFrame:
+        per = (
+            fact.where(F.col("customer_key").isNotNull() & (F.year("order_date") == year))
+            .groupBy("customer_key")
+            .agg(M.total("sales_amount").alias(rev))
+        )
+        return ntile(per, 4, rev, tie_breaker=["customer_key"], name=q)
+
+    a = quartiles(year_a, "_qa", "_ra")
+    b = quartiles(year_b, "_qb", "_rb")
+    j = a.join(b, "customer_key", "full")
+    return j.groupBy(
+        F.coalesce(F.col("_qa"), F.lit(0)).cast("long").alias("from_quartile"),
+        F.coalesce(F.col("_qb"), F.lit(0)).cast("long").alias("to_quartile"),
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        M.total("_ra").alias("revenue_from_year"),
+        M.total("_rb").alias("revenue_to_year"),
+    ).orderBy("from_quartile", "to_quartile")

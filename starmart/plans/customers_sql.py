@@ -112,3 +112,17 @@ SELECT order_month, CAST(max(n) AS BIGINT) AS orders,
        max(CASE WHEN rn = (99 * n + 99) // 100 THEN value END) AS p99_order_value
 FROM r GROUP BY 1 ORDER BY 1
 """
+
+CUSTOMER_VALUE_MIGRATION_SQL = """
+WITH y AS (
+  SELECT year(order_date) AS yr, customer_key, CAST(SUM(sales_amount) AS DECIMAL(38,2)) AS rev
+  FROM fact_sales WHERE customer_key IS NOT NULL AND year(order_date) IN (2024, 2025) GROUP BY 1, 2
+), q AS (
+  SELECT *, NTILE(4) OVER (PARTITION BY yr ORDER BY rev DESC NULLS LAST, customer_key) AS qt FROM y
+), a AS (SELECT * FROM q WHERE yr = 2024), b AS (SELECT * FROM q WHERE yr = 2025)
+SELECT CAST(coalesce(a.qt, 0) AS BIGINT) AS from_quartile, CAST(coalesce(b.qt, 0) AS BIGINT) AS to_quartile,
+       CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(SUM(a.rev) AS DECIMAL(38,2)) AS revenue_from_year, CAST(SUM(b.rev) AS DECIMAL(38,2)) AS revenue_to_year
+FROM a FULL OUTER JOIN b ON a.customer_key = b.customer_key
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

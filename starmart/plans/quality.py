@@ -290,3 +290,40 @@ def require_passed(results: DataFrame) -> None:
     failed = [r["check_name"] for r in results.where(~F.col("passed")).select("check_name").collect()]
     if failed:
         raise DataQualityError("data-quality checks failed: " + ", ".join(sorted(failed)))
+
+
+JOIN_CHECKS = (
+    ("dim_customers", "customer_key", "customer_key"),
+    ("dim_products", "product_key", "product_key"),
+    ("dim_locations", "location_key", "location_key"),
+    ("dim_date", "order_date", "date_key"),
+)
+
+
+def report_join_losses(star: Star) -> DataFrame:
+    """What an inner join to each dimension does to the fact's rows and revenue.
+
+    ``dropped_*``: fact rows (and their sales) whose key is null or has no
+    dimension row, which every inner-join report silently leaves out.
+    ``duplicated_*``: extra rows (and sales) created because a key repeats in
+    the dimension, which inflate the same reports.  Facts are counted per key
+    first, so only one row per key meets the dimension.
+    """
+    tables = star.tables()
+    frames = []
+    for dim_name, fact_col, dim_col in JOIN_CHECKS:
+        per_key = star.fact.groupBy(F.col(fact_col).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("sales_amount").alias("_s")
+        )
+        copies = tables[dim_name].groupBy(F.col(dim_col).alias("_k")).agg(F.count(F.lit(1)).alias("_c")) \
+            .where(F.col("_k").isNotNull())
+        j = per_key.join(copies, "_k", "left")
+        missing = F.col("_c").isNull()
+        extra = F.col("_c") - 1
+        frames.append(j.agg(
+            F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).cast("long").alias("dropped_rows"),
+            F.coalesce(M.total(F.when(missing, F.col("_s"))), F.lit(0).cast(M.TOTAL)).alias("dropped_revenue"),
+            F.coalesce(F.sum(F.when(~missing, F.col("_n") * extra)), F.lit(0)).cast("long").alias("duplicated_rows"),
+            F.coalesce(M.total(F.when(~missing, F.col("_s") * extra)), F.lit(0).cast(M.TOTAL)).alias("inflated_revenue"),
+        ).select(F.lit(dim_name).alias("dimension"), "*"))
+    return union_all(frames)
