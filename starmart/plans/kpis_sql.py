@@ -148,3 +148,38 @@ SELECT segment, customers,
        CASE WHEN orders <> 0 THEN {div2('rev * span', 'exposure * customers')} END AS ltv
 FROM g
 """
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH t AS (
+  SELECT SUM(CASE WHEN year(order_date) = 2024 THEN sales_amount END) AS ra,
+         SUM(CASE WHEN year(order_date) = 2025 THEN sales_amount END) AS rb,
+         SUM(sales_amount) AS rev, SUM(profit_amount) AS profit
+  FROM fact_sales
+), e AS (
+  SELECT c.customer_key, c.customer_name, c.segment, SUM(f.sales_amount) AS revenue
+  FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, customer_key NULLS FIRST,
+                               customer_name NULLS FIRST, segment NULLS FIRST) AS pos,
+         COUNT(*) OVER () AS n
+  FROM e
+), q AS (
+  SELECT CAST(COUNT(*) AS BIGINT) AS customers_ranked,
+         CAST(COUNT(*) FILTER (WHERE pos <= (n + 3) // 4) AS BIGINT) AS top_n,
+         SUM(revenue) FILTER (WHERE pos <= (n + 3) // 4) AS top_rev, SUM(revenue) AS all_rev
+  FROM r
+), c AS (
+  SELECT p.category, SUM(f.sales_amount) AS revenue, SUM(f.profit_amount) AS profit
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1
+), w AS (
+  SELECT category, revenue, profit FROM c WHERE revenue <> 0
+  ORDER BY CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE), category LIMIT 1
+)
+SELECT CAST(t.ra AS DECIMAL(38,2)) AS revenue_a, CAST(t.rb AS DECIMAL(38,2)) AS revenue_b,
+       {pct('t.rb - t.ra', 't.ra')} AS yoy_growth_pct,
+       {pct('t.profit', 't.rev')} AS blended_margin_pct,
+       q.customers_ranked, q.top_n AS top_quartile_customers,
+       {pct('q.top_rev', 'q.all_rev')} AS top_quartile_revenue_share_pct,
+       w.category AS weakest_category, {pct('w.profit', 'w.revenue')} AS weakest_category_margin_pct
+FROM t, q LEFT JOIN w ON true
+"""

@@ -89,3 +89,69 @@ def div_scaled(n: str, d: str, places: int) -> str:
         f"(CASE WHEN ({d}) <> 0 THEN CAST(CAST(sign({N}) * sign({D}) * {q} AS DECIMAL(38,0)) "
         f"* CAST(1 AS DECIMAL(38,{places})) / {k} AS DECIMAL(38,{places})) END)"
     )
+
+
+# --------------------------------------------------------------------------- export text rules
+
+def _ws_literal() -> str:
+    from starmart.functions.text import WHITESPACE
+
+    return "'" + WHITESPACE.replace("'", "''") + "'"
+
+
+def trimmed(c: str) -> str:
+    """The field trimmed of Unicode white space, empty text as null."""
+    return f"nullif(trim({c}, {_ws_literal()}), '')"
+
+
+def sql_date(t: str) -> str:
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)"
+
+
+def sql_money(t: str) -> str:
+    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+([.][0-9]{{1,2}})?') THEN TRY_CAST({t} AS DECIMAL(18,2)) END)"
+
+
+def sql_integer(t: str) -> str:
+    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+
+
+def sql_fraction(t: str) -> str:
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]+([.][0-9]+)?') THEN TRY_CAST({t} AS DECIMAL(9,4)) END)"
+
+
+EXPORT_TEXT = (
+    "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment", "country",
+    "city", "state", "postal_code", "region", "market", "product_id", "category", "sub_category",
+    "product_name", "sales", "quantity", "discount", "profit",
+)
+EXPORT_PARSERS = {"order_date": sql_date, "ship_date": sql_date, "sales": sql_money, "profit": sql_money,
+                  "quantity": sql_integer, "discount": sql_fraction}
+EXPORT_REQUIRED = ("row_id", "order_id", "order_date", "customer_id", "product_id")
+
+
+def export_trimmed(source: str = "order_export") -> str:
+    """A subquery: the raw export with each text field trimmed as ``t_<field>``."""
+    cols = ", ".join(f"{trimmed(c)} AS t_{c}" for c in EXPORT_TEXT)
+    return f"(SELECT *, {cols} FROM {source})"
+
+
+def typed_field(c: str) -> str:
+    return EXPORT_PARSERS[c](f"t_{c}") if c in EXPORT_PARSERS else f"t_{c}"
+
+
+def bad_field(c: str) -> str:
+    return f"(t_{c} IS NOT NULL AND {EXPORT_PARSERS[c](f't_{c}')} IS NULL)"
+
+
+def export_reason(fields=None) -> str:
+    """First malformed field in export order, else first missing required field (over trimmed columns)."""
+    fields = [c for c in EXPORT_TEXT if c in EXPORT_PARSERS and (fields is None or c in fields)]
+    parts = [f"WHEN {bad_field(c)} THEN 'bad:{c}'" for c in fields]
+    parts += [f"WHEN {'row_id' if c == 'row_id' else 't_' + c} IS NULL THEN 'missing:{c}'" for c in EXPORT_REQUIRED]
+    return "(CASE " + " ".join(parts) + " END)"
+
+
+def surrogate(prefix: str, *cols: str) -> str:
+    parts = ", ".join(f"CASE WHEN {c} IS NULL THEN '∅' ELSE CAST(length({c}) AS VARCHAR) || ':' || {c} END" for c in cols)
+    return f"('{prefix}' || sha256(concat_ws('|', {parts})))"

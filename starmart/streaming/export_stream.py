@@ -190,30 +190,30 @@ def stream_file_quality(spark: SparkSession, source: str, out: str, *, pattern:
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-file quality counts up to date as export files arrive.
 
-    Each micro-batch is appended to a compact history (raw rows, by batch);
-    the counts are then recomputed only for files the batch touches: its own
-    files and earlier files sharing one of its row ids.  The table is
-    partitioned by file and overwritten partition by partition.
+    Each micro-batch is appended to a history of raw rows (by batch).  Counts
+    are then recomputed only for the files the batch touches: its own files
+    and earlier files sharing one of its row ids (their corrections may
+    change).  Each batch writes the fresh counts of its touched files to its
+    own folder; a file's current counts are those of the latest batch that
+    touched it.
     """
     stream = read_export_stream(spark, source, pattern, max_files_per_trigger)
+    history_schema = T.StructType(list(_nullable(ORDER_EXPORT).fields) + [T.StructField(BATCH, T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out}/history", batch_id)
-        history = spark.read.schema(
-            T.StructType(list(_nullable(ORDER_EXPORT).fields) + [T.StructField(BATCH, T.LongType())])
-        ).parquet(f"{out}/history")
+        history = spark.read.schema(history_schema).parquet(f"{out}/history").where(F.col(BATCH) <= batch_id)
         batch_files = batch.select("source_file").distinct()
         sharing = history.join(batch.select("row_id").distinct(), "row_id", "left_semi").select("source_file")
         touched = batch_files.unionByName(sharing).distinct()
         rows = history.join(touched, "source_file", "left_semi")
-        stats = file_quality(rows, history.select("row_id", "exported_at"))
-        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("source_file").parquet(f"{out}/quality")
+        _write_batch(file_quality(rows, history.select("row_id", "exported_at")), f"{out}/quality", batch_id)
 
     run_to_end(stream, f"{out}/_checkpoint", handle)
-    return spark.read.parquet(f"{out}/quality").select(
-        "source_file", "total_rows", "rejected_rows", "repeated_rows", "corrections"
-    )
+    stats = spark.read.parquet(f"{out}/quality")
+    cols = ["total_rows", "rejected_rows", "repeated_rows", "corrections"]
+    latest = stats.groupBy("source_file").agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_s"))
+    return latest.select("source_file", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
 # --------------------------------------------------------------------------- live monthly revenue

@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 
 def duck(root: str):
@@ -46,7 +47,7 @@ def rows_of_sql(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _clean(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
