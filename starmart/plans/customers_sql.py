@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the customer and order analyses in ``customers.py``."""
+"""Independent DuckDB statements of the customer and order analyses in ``customers.py``."""
 
 from starmart.plans.sqlbits import div2, month, pct, tot
 

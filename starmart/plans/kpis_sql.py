@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the KPIs in ``kpis.py``."""
+"""Independent DuckDB statements of the KPIs in ``kpis.py``."""
 
 from starmart.plans.sqlbits import div2, div_scaled, margin_flag, month, pct, tot
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the product, calendar and geography analyses in ``products.py``."""
+"""Independent DuckDB statements of the product, calendar and geography analyses in ``products.py``."""
 
 from starmart.plans.sqlbits import div2, margin_flag, pct, tot
 

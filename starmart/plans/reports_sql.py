@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dashboard reports in ``reports.py``."""
+"""Independent DuckDB statements of the dashboard reports in ``reports.py``."""
 
 from starmart.plans.sqlbits import div2, growth_tier, margin_flag, month, pct, tot, trend_flag, yoy_flag
 

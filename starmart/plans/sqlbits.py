@@ -1,6 +1,6 @@
-"""Portable SQL fragments for the reference statements beside each report.
+"""SQL fragments for the DuckDB statements beside each query module.
 
-The reference statements are written for DuckDB over the same Parquet tables
+The statements are written for DuckDB over the same Parquet tables
 (registered as views under their table names) and serve as independent
 checks of the DataFrame plans.  DuckDB divides decimals in floating point, so
 these fragments round ratios exactly in 128-bit integers instead: for a

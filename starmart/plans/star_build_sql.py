@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for deriving the star from the flat export."""
+"""Independent DuckDB statements of deriving the star from the flat export."""
 
 from starmart.plans.sqlbits import export_trimmed, surrogate, typed_field
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export typing, quarantine, lateness and merge jobs."""
+"""Independent DuckDB statements of the export typing, quarantine, lateness and merge jobs."""
 
 from starmart.plans.sqlbits import (
     EXPORT_PARSERS, EXPORT_TEXT, bad_field, export_reason, export_trimmed, sql_date, trimmed, typed_field,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the warehouse writes: what the written tables must hold."""
+"""Independent DuckDB statements of the warehouse writes: what the written tables must hold."""
 
 PARTITIONED_FACT_WRITE_SQL = "SELECT * FROM fact_sales"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the final results of the export stream jobs."""
+"""Independent DuckDB statements of the final results of the export stream jobs."""
 
 from starmart.plans.sqlbits import export_reason, export_trimmed, sql_date, sql_money, trimmed, typed_field
 

@@ -1,7 +1,8 @@
 """Boundary cases of the three reports and the quality checks on tiny hand-built stars.
 
 Every label, exact thresholds, gaps, ties, zero and null revenue, duplicate
-and orphan keys appear at least once.
+and orphan keys appear at least once.  All customers, products and lines
+here are made up for the tests.
 """
 
 from datetime import date

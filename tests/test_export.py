@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import export_reference as ref
+import export_rules as ref
 from starmart.plans import star_build
 from starmart.schema import ORDER_EXPORT
 from starmart.sources import export, merge
