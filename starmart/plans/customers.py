@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import money as M
 from starmart.functions.text import SEGMENTS, canonical
 from starmart.operators.ordering import count_strictly_before, nearest_rank_percentiles, ntile
+from starmart.session import cut_lineage
 
 
 def _dated_customer_lines(fact: DataFrame) -> DataFrame:
@@ -27,15 +28,17 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         .select("customer_key", F.trunc("order_date", "month").alias("m"))
         .distinct()
     )
-    cohorts = active.groupBy("customer_key").agg(F.min("m").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = active.join(cohorts, "customer_key").select(
-        "cohort_month",
-        F.months_between("m", "cohort_month").cast("long").alias("months_since"),
-        "customer_key",
+    # One row per customer and active month: at most one per calendar month, so
+    # the per-customer window is bounded whatever a customer's share of lines.
+    first = F.min("m").over(Window.partitionBy("customer_key"))
+    j = active.select(
+        first.alias("cohort_month"),
+        F.months_between("m", first).cast("long").alias("months_since"),
     )
     g = j.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
-    out = g.join(sizes, "cohort_month")
+    # every cohort member is active in the cohort month itself
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    out = g.withColumn("cohort_size", size)
     return out.select(
         "cohort_month", "months_since", "cohort_size", "active_customers",
         M.percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"),
@@ -49,10 +52,10 @@ def new_vs_returning_revenue(fact: DataFrame) -> DataFrame:
         .groupBy("customer_key", F.trunc("order_date", "month").alias("sales_month"))
         .agg(F.sum("sales_amount").alias("_rev"))
     )
-    firsts = per.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.min("sales_month").alias("_first")
+    # per customer at most one row per month, so this window is bounded
+    j = per.withColumn(
+        "_first", F.when(F.col("customer_key").isNotNull(), F.min("sales_month").over(Window.partitionBy("customer_key")))
     )
-    j = per.join(firsts, "customer_key", "left")
     is_new = F.col("customer_key").isNotNull() & (F.col("_first") == F.col("sales_month"))
     is_ret = F.col("customer_key").isNotNull() & (F.col("_first") < F.col("sales_month"))
     zero = F.lit(0).cast(M.TOTAL)
@@ -74,7 +77,7 @@ def rfm_scores(fact: DataFrame, as_of) -> DataFrame:
     distinct values, not from a single-task window over all customers.
     """
     as_of = F.lit(as_of).cast("date")
-    per = (
+    per = cut_lineage(
         _dated_customer_lines(fact)
         .where(F.col("order_date") <= as_of)
         .groupBy("customer_key")

@@ -81,10 +81,13 @@ def ytd_running_revenue(fact: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy(F.year("sales_month")).orderBy("sales_month").rowsBetween(Window.unboundedPreceding, 0)
     ytd = m.withColumn("ytd_revenue", F.sum("revenue").over(w).cast(M.TOTAL))
-    prior = ytd.select(
-        F.add_months("sales_month", 12).alias("sales_month"), F.col("ytd_revenue").alias("prior_ytd_revenue")
+    # the same calendar month's previous row, kept only if it is exactly one year earlier
+    same_month = Window.partitionBy(F.month("sales_month")).orderBy("sales_month")
+    prev_month = F.lag("sales_month").over(same_month)
+    out = ytd.withColumn(
+        "prior_ytd_revenue",
+        F.when(prev_month == F.add_months("sales_month", -12), F.lag("ytd_revenue").over(same_month)),
     )
-    out = ytd.join(prior, "sales_month", "left")
     return out.select(
         "sales_month", "revenue", "ytd_revenue", "prior_ytd_revenue",
         M.growth_percent("ytd_revenue", "prior_ytd_revenue").alias("ytd_growth_pct"),

@@ -71,33 +71,37 @@ def product_abc_classes(fact: DataFrame, a_share: str = "0.80", b_share: str = "
     """Pareto classes by cumulative share of total positive revenue.
 
     A product is 'A' if it starts inside the first 80% of revenue, 'B' if it
-    starts below 95%, else 'C'; products without positive revenue are 'C'.
-    The running revenue is the distributed running-total operator.
+    starts below 95%, else 'C'; products without positive revenue are 'C'
+    and sort after all others.  One distributed running total over all
+    products (non-positive ones add nothing) gives both each product's
+    cumulative revenue and, on the last row, the total.
     """
     from decimal import Decimal
 
     revenue = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         M.total("sales_amount").alias("revenue")
     )
-    positive = revenue.where(F.col("revenue") > 0)
-    cum = running_total(
-        positive, "revenue", [F.col("revenue").desc(), F.col("product_key").asc()], name="_cum"
+    positive = F.coalesce(F.col("revenue") > 0, F.lit(False))
+    ranked = running_total(
+        revenue.withColumn("_pos", positive).withColumn("_v", F.when(positive, F.col("revenue")).otherwise(F.lit(0))),
+        "_v",
+        [F.col("_pos").desc(), F.col("revenue").desc(), F.col("product_key").asc()],
+        name="_cum",
     )
-    total = positive.agg(F.sum("revenue").alias("_total")).withColumn("_one", F.lit(1))
-    cum = cum.withColumn("_one", F.lit(1)).join(total, "_one")
-    start = F.col("_cum") - F.col("revenue")
+    grand = ranked.agg(F.max("_cum").alias("_total")).withColumn("_one", F.lit(1))
+    j = ranked.withColumn("_one", F.lit(1)).join(grand, "_one")
+    start = F.col("_cum") - F.col("_v")
     cls = (
-        F.when(start < F.col("_total") * F.lit(Decimal(a_share)), "A")
+        F.when(~F.col("_pos"), "C")
+        .when(start < F.col("_total") * F.lit(Decimal(a_share)), "A")
         .when(start < F.col("_total") * F.lit(Decimal(b_share)), "B")
         .otherwise("C")
     )
-    ranked = cum.select(
-        "product_key", "revenue", M.percent("_cum", "_total").alias("cumulative_share_pct"), cls.alias("abc_class")
-    )
-    rest = revenue.where(~(F.col("revenue") > 0) | F.col("revenue").isNull()).select(
-        "product_key", "revenue", F.lit(None).cast(M.TOTAL).alias("cumulative_share_pct"), F.lit("C").alias("abc_class")
+    return j.select(
+        "product_key", "revenue",
+        F.when(F.col("_pos"), M.percent("_cum", "_total")).alias("cumulative_share_pct"),
+        cls.alias("abc_class"),
     )
-    return ranked.unionByName(rest)
 
 
 def price_realization(fact: DataFrame, products: DataFrame) -> DataFrame:
