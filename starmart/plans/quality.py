@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import money as M
 from starmart.functions.text import is_blank, is_padded
-from starmart.schema import PRIMARY_KEYS, RELATIONSHIPS
+from starmart.schema import RELATIONSHIPS
 from starmart.sources.tables import Star
 
 ORPHAN_CHECKS = {
