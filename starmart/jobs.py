@@ -451,3 +451,12 @@ def report_join_losses(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_value_migration(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_value_migration(_fact(spark, root))
+
+
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return products.return_rates(star.fact, star.products)
+
+
+def cohort_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_revenue_retention(_fact(spark, root))

@@ -233,3 +233,30 @@ def customer_value_migration(fact: DataFrame, year_a: int = 2024, year_b: int =
         M.total("_ra").alias("revenue_from_year"),
         M.total("_rb").alias("revenue_to_year"),
     ).orderBy("from_quartile", "to_quartile")
+
+
+def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
+    """Revenue each first-order-month cohort brings in later months, against its first month.
+
+    Lines with a customer and an order date; a customer's cohort is the month
+    of their earliest order.  One row per (cohort_month, months_since) with
+    lines from the cohort: revenue, active customers, and revenue as a
+    percentage of the cohort's first-month revenue (null when that is 0 or
+    null).
+    """
+    per = (
+        _dated_customer_lines(fact)
+        .groupBy("customer_key", F.trunc("order_date", "month").alias("m"))
+        .agg(F.sum("sales_amount").alias("_rev"))
+    )
+    # at most one row per customer and month, so the window is bounded
+    first = F.min("m").over(Window.partitionBy("customer_key"))
+    j = per.select(first.alias("cohort_month"), F.months_between("m", first).cast("long").alias("months_since"), "_rev")
+    g = j.groupBy("cohort_month", "months_since").agg(
+        M.total("_rev").alias("revenue"), F.count(F.lit(1)).alias("active_customers")
+    )
+    base = F.max(F.when(F.col("months_since") == 0, F.col("revenue"))).over(Window.partitionBy("cohort_month"))
+    return g.select(
+        "cohort_month", "months_since", "revenue", "active_customers",
+        M.percent(F.col("revenue"), base).alias("revenue_retention_pct"),
+    )

@@ -126,3 +126,18 @@ SELECT CAST(coalesce(a.qt, 0) AS BIGINT) AS from_quartile, CAST(coalesce(b.qt, 0
 FROM a FULL OUTER JOIN b ON a.customer_key = b.customer_key
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH p AS (
+  SELECT customer_key, {month('order_date')} AS m, SUM(sales_amount) AS rev
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+), c AS (SELECT *, min(m) OVER (PARTITION BY customer_key) AS cohort_month FROM p),
+g AS (
+  SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS BIGINT) AS months_since,
+         {tot('rev')} AS revenue, CAST(COUNT(*) AS BIGINT) AS active_customers
+  FROM c GROUP BY 1, 2
+)
+SELECT cohort_month, months_since, revenue, active_customers,
+       {pct('revenue', 'max(CASE WHEN months_since = 0 THEN revenue END) OVER (PARTITION BY cohort_month)')} AS revenue_retention_pct
+FROM g
+"""

@@ -290,3 +290,39 @@ def discount_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.when(fit, (F.col("sy") - slope * F.col("sx")) / n).alias("intercept"),
         F.when(fit & (F.col("y_lo") != F.col("y_hi")), cxy * cxy / (cxx * cyy)).alias("r_squared"),
     )
+
+
+def return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Returns per month and category: lines and revenue with negative sales against all sales.
+
+    Facts with an order date join every product row with the same key
+    (inner); categories are canonical.  ``returned_amount`` is the absolute
+    value of negative sales and ``gross_sales`` the sum of positive sales.
+    """
+    sales = F.col("sales_amount")
+    per = (
+        fact.where(F.col("order_date").isNotNull() & F.col("product_key").isNotNull())
+        .groupBy("product_key", F.trunc("order_date", "month").alias("sales_month"))
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_if(sales < 0).alias("_returns"),
+            F.sum(F.when(sales > 0, sales)).alias("_gross"),
+            F.sum(F.when(sales < 0, -sales)).alias("_returned"),
+        )
+    )
+    dims = products.groupBy("product_key", canonical("category", CATEGORIES).alias("category")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    m = F.col("_copies")
+    g = per.join(dims, "product_key").groupBy("sales_month", "category").agg(
+        F.sum(F.col("_lines") * m).cast("long").alias("lines"),
+        F.sum(F.col("_returns") * m).cast("long").alias("return_lines"),
+        F.coalesce(F.sum(F.col("_gross") * m), F.lit(0)).cast(M.TOTAL).alias("gross_sales"),
+        F.coalesce(F.sum(F.col("_returned") * m), F.lit(0)).cast(M.TOTAL).alias("returned_amount"),
+    )
+    return g.select(
+        "sales_month", "category", "lines", "return_lines",
+        M.percent(F.col("return_lines"), F.col("lines")).alias("return_line_pct"),
+        "gross_sales", "returned_amount",
+        M.percent("returned_amount", "gross_sales").alias("returned_amount_pct"),
+    )

@@ -171,3 +171,20 @@ FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.quantity IS NOT NULL AND f.discount_pct IS NOT NULL
 GROUP BY 1
 """
+
+RETURN_RATES_SQL = f"""
+WITH j AS (
+  SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS sales_month, {_CATEGORY} AS category, f.sales_amount AS s
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL
+), g AS (
+  SELECT sales_month, category, CAST(COUNT(*) AS BIGINT) AS lines,
+         CAST(COUNT(*) FILTER (WHERE s < 0) AS BIGINT) AS return_lines,
+         CAST(coalesce(SUM(s) FILTER (WHERE s > 0), 0) AS DECIMAL(38,2)) AS gross_sales,
+         CAST(coalesce(-SUM(s) FILTER (WHERE s < 0), 0) AS DECIMAL(38,2)) AS returned_amount
+  FROM j GROUP BY 1, 2
+)
+SELECT sales_month, category, lines, return_lines, {pct('return_lines', 'lines')} AS return_line_pct,
+       gross_sales, returned_amount, {pct('returned_amount', 'gross_sales')} AS returned_amount_pct
+FROM g
+"""
