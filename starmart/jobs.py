@@ -115,12 +115,19 @@ def product_cost_drift(spark: SparkSession, root: str) -> DataFrame:
     return quality.product_cost_drift(star.fact, star.products)
 
 
-def validate_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Run the fourteen checks, write them as a table and return the stored results."""
+def validate_star(spark: SparkSession, root: str, target: str | None = None, gate: bool = False) -> DataFrame:
+    """Run the fourteen checks, write them as a table and return the stored results.
+
+    With ``gate`` the job raises ``DataQualityError`` after writing when any
+    check failed, so a pipeline stops before publishing reports.
+    """
     results = quality.validate(read_star(spark, root))
     target = target or run_folder(spark, "validate_star")
     results.coalesce(1).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    stored = spark.read.parquet(target)
+    if gate:
+        quality.require_passed(stored)
+    return stored
 
 
 # ---------------------------------------------------------------- KPIs and analyses
@@ -283,10 +290,16 @@ def typed_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_export_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write rejected rows with their raw fields and reason; return (row_id, source_file, exported_at, reason)."""
+    """Split the export for loading: rejected rows, with all raw fields and the reason, go to
+    ``target/quarantine``; accepted rows, typed, go to ``target/accepted`` for the load.
+
+    Returns (row_id, source_file, exported_at, reason) of the quarantined rows.
+    """
     target = target or run_folder(spark, "quarantine")
-    export.quarantined(_export(spark, root)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("row_id", "source_file", "exported_at", "reason")
+    raw = _export(spark, root)
+    export.quarantined(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
+    export.accepted(raw).write.mode("overwrite").parquet(f"{target}/accepted")
+    return spark.read.parquet(f"{target}/quarantine").select("row_id", "source_file", "exported_at", "reason")
 
 
 def build_dim_customers(spark: SparkSession, root: str) -> DataFrame:

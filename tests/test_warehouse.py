@@ -84,3 +84,18 @@ def test_export_to_star_counts(spark, data_dir, tmp_path):
     assert set(counts) == {"fact_sales", "dim_customers", "dim_products", "dim_locations", "dim_date"}
     assert os.path.isdir(tmp_path / "s" / "quarantine")
     assert counts["fact_sales"] == spark.read.parquet(str(tmp_path / "s" / "fact_sales")).count()
+
+
+def test_validate_star_gate_stops_on_failures(spark, data_dir, tmp_path):
+    from starmart.plans.quality import DataQualityError
+
+    with pytest.raises(DataQualityError):
+        jobs.validate_star(spark, f"{data_dir}/odd", str(tmp_path / "checks"), gate=True)
+    assert spark.read.parquet(str(tmp_path / "checks")).count() == 14
+
+
+def test_quarantine_job_passes_accepted_rows_on(spark, data_dir, tmp_path):
+    rejected = jobs.quarantine_export_rows(spark, f"{data_dir}/odd", str(tmp_path / "q"))
+    accepted = spark.read.parquet(str(tmp_path / "q" / "accepted"))
+    total = spark.read.parquet(f"{data_dir}/odd/order_export.parquet").count()
+    assert rejected.count() + accepted.count() == total
