@@ -90,8 +90,8 @@ def rfm_scores(fact: DataFrame, as_of) -> DataFrame:
     scored = count_strictly_before(per, "frequency", name="_kf")
     scored = count_strictly_before(scored, "monetary", name="_km")
     scored = count_strictly_before(scored, "recency_days", descending=True, name="_kr")
-    total = per.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    scored = scored.withColumn("_one", F.lit(1)).join(total, "_one")
+    # ``per`` is checkpointed, so counting it reads the stored customers once
+    scored = scored.withColumn("_n", F.lit(per.count()))
 
     def score(k: str):
         return (F.floor(F.col(k) * 5 / F.col("_n")) + 1).cast("long")

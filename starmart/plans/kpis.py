@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions import money as M
 from starmart.functions import rules as R
 from starmart.functions.text import utrim
+from starmart.operators.combine import one_row
 from starmart.operators.ordering import ntile, with_positions, POS
 from starmart.session import scalar
 
@@ -298,7 +299,7 @@ def executive_kpis(fact: DataFrame, customers: DataFrame, products: DataFrame,
         M.total(F.when(F.year("order_date") == year_b, F.col("sales_amount"))).alias("revenue_b"),
         F.sum("sales_amount").alias("_rev"),
         F.sum("profit_amount").alias("_profit"),
-    ).withColumn("_one", F.lit(1))
+    )
 
     entries = customer_entries(fact, customers)
     positioned = with_positions(
@@ -312,15 +313,15 @@ def executive_kpis(fact: DataFrame, customers: DataFrame, products: DataFrame,
         F.sum(F.when(F.col(POS) <= F.ceil(F.col("_n") / 4), F.col("revenue"))).alias("_top_rev"),
         F.count_if(F.col(POS) <= F.ceil(F.col("_n") / 4)).alias("top_quartile_customers"),
         F.sum("revenue").alias("_all_rev"),
-    ).withColumn("_one", F.lit(1))
+    )
 
     cats = _category_totals(fact, products).where(F.col("revenue") != 0)
     weakest = cats.agg(
         F.min_by(F.struct("category", "profit", "revenue"),
                  F.struct(M.ratio("profit", "revenue").alias("m"), F.col("category"))).alias("_w")
-    ).withColumn("_one", F.lit(1))
+    )
 
-    row = totals.join(top, "_one", "left").join(weakest, "_one", "left")
+    row = one_row(totals, top, weakest)
     return row.select(
         "revenue_a", "revenue_b",
         M.growth_percent("revenue_b", "revenue_a").alias("yoy_growth_pct"),

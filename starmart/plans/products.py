@@ -14,6 +14,7 @@ from starmart.functions import money as M
 from starmart.functions import rules as R
 from starmart.functions.text import CATEGORIES, SHIP_MODES, canonical, utrim
 from starmart.operators.ordering import rank, running_total
+from starmart.session import scalar
 
 GEO_LEVELS = ("market", "country", "region", "state", "city")
 
@@ -88,8 +89,8 @@ def product_abc_classes(fact: DataFrame, a_share: str = "0.80", b_share: str = "
         [F.col("_pos").desc(), F.col("revenue").desc(), F.col("product_key").asc()],
         name="_cum",
     )
-    grand = ranked.agg(F.max("_cum").alias("_total")).withColumn("_one", F.lit(1))
-    j = ranked.withColumn("_one", F.lit(1)).join(grand, "_one")
+    # the last running value is the total; ``ranked`` is checkpointed, so this reads it once more
+    j = ranked.withColumn("_total", F.lit(scalar(ranked.agg(F.max("_cum")))).cast(M.TOTAL))
     start = F.col("_cum") - F.col("_v")
     cls = (
         F.when(~F.col("_pos"), "C")

@@ -9,7 +9,6 @@ the shuffle carries one row per key rather than one per fact line.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 
 from starmart.functions import money as M
 from starmart.functions.text import is_blank, is_padded
+from starmart.operators.combine import union_all
 from starmart.schema import RELATIONSHIPS
 from starmart.sources.tables import Star
 
@@ -34,10 +34,6 @@ DUPLICATE_KEYS = (
 NULL_AUDIT_COLUMNS = ("order_date", "sales_amount", "profit_amount", "customer_key", "product_key")
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table, repeated rows counted each time."""
     return union_all(

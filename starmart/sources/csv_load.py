@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.combine import one_row
 from starmart.schema import STAR_TABLES, required_columns
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -100,10 +101,9 @@ def load_csv_star(spark: SparkSession, csv_root: str, target: str) -> DataFrame:
                 raise LoadError(f"dimension {name} failed to load; fact_sales was not loaded") from err
             raise
         rejected.write.mode("overwrite").parquet(f"{target}/rejects/{name}")
-        read = raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("_one", F.lit(1))
-        loaded = spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows_loaded")) \
-            .withColumn("_one", F.lit(1))
-        counts.append(read.join(loaded, "_one").select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
+        read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+        loaded = spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
+        counts.append(one_row(read, loaded).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

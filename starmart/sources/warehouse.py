@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.combine import one_row
 from starmart.schema import FACT_SALES, STAR_TABLES, required_columns
 
 FACT_PARTITION = "order_date"
@@ -92,8 +93,7 @@ def load_star(spark: SparkSession, tables: Mapping[str, DataFrame], database: st
         rejects.append(src.where(bad).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*schema.fieldNames())).alias("row")))
         read = src.agg(F.count(F.lit(1)).alias("rows_read"))
         loaded = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        counts.append(read.withColumn("_one", F.lit(1)).join(loaded.withColumn("_one", F.lit(1)), "_one")
-                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
+        counts.append(one_row(read, loaded).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
     quarantine = rejects[0]
     for r in rejects[1:]:
         quarantine = quarantine.unionByName(r)

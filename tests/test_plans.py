@@ -51,3 +51,13 @@ def test_fact_is_aggregated_before_joining_customers(spark, root):
     # the join's fact side is the per-customer aggregate, never raw fact lines
     join_at = p.find("Join")
     assert join_at >= 0 and "HashAggregate" in p[join_at:]
+
+
+@pytest.mark.parametrize("query", [
+    "rfm_scores", "product_abc_classes", "executive_kpis", "build_dim_customers", "product_pair_affinity",
+    "approx_top_products", "revenue_reconciliation", "quartile_contribution", "customer_segments",
+    "acquisition_cost_by_market", "frequent_product_sets",
+])
+def test_no_cross_join(spark, root, query):
+    p = plan(getattr(jobs, query)(spark, root))
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
