@@ -328,7 +328,9 @@ def export_to_star(spark: SparkSession, root: str, target: str | None = None) ->
     star_build.current_with_reason(_export(spark, root)).write.mode("overwrite").parquet(f"{target}/current_rows")
     current = spark.read.parquet(f"{target}/current_rows")
     current.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
-    tables = star_build.split_usable(star_build.usable_from_current(current))
+    # the usable rows are parsed once and shared by all five tables
+    star_build.usable_from_current(current).write.mode("overwrite").parquet(f"{target}/usable_rows")
+    tables = star_build.split_usable(spark.read.parquet(f"{target}/usable_rows"))
     frames = []
     for name, df in tables.items():
         path = f"{target}/{name}"
