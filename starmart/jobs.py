@@ -475,3 +475,25 @@ def return_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_revenue_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.cohort_revenue_retention(_fact(spark, root))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+PUBLISHED_REPORTS = ("monthly_growth", "customer_segments", "category_performance")
+
+
+def publish_reports(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Validate the star, then write the three dashboard reports under ``target``.
+
+    The check results are written to ``target/checks`` first; if any check
+    failed, ``DataQualityError`` is raised and no report is written, so a BI
+    tool never reads reports built on a star that failed validation.
+    Returns the check results.
+    """
+    checks = validate_star(spark, root, f"{target}/checks", gate=True)
+    builders = {"monthly_growth": monthly_growth, "customer_segments": customer_segments,
+                "category_performance": category_performance}
+    for name in PUBLISHED_REPORTS:
+        builders[name](spark, root).write.mode("overwrite").parquet(f"{target}/{name}")
+    return checks
