@@ -146,31 +146,23 @@ def blank_text_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
-    """64-bit hash of a whole row in which a null differs from every value."""
-    parts = []
-    for c in df.columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts)
-
-
 def conflicting_duplicates(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, str]] = DUPLICATE_KEYS) -> DataFrame:
     """Repeated keys split into harmless exact copies and conflicting versions.
 
-    Versions are counted on a 64-bit fingerprint of the whole row, so only
-    (key, fingerprint) pairs are shuffled, never whole rows.
+    Repeated keys are found from the key column alone; only the rows of
+    those keys (a semi join, broadcast by adaptive execution when the set is
+    small) are compared as whole rows, with nulls equal to nulls.
     """
     frames = []
     for table, key in keys:
         df = tables[table]
-        per_version = df.groupBy(F.col(key).alias("key_value"), row_fingerprint(df).alias("_v")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+        rows = df.join(repeated.select(key), key, "left_semi")
+        versions = rows.groupBy(key).agg(F.count_distinct(F.struct(*df.columns)).alias("versions"))
         frames.append(
-            per_version.groupBy("key_value")
-            .agg(F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("versions"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), "key_value", "occurrences", "versions",
+            repeated.join(versions, key)
+            .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"),
+                    F.col("occurrences").cast("long"), F.col("versions").cast("long"),
                     (F.col("versions") > 1).alias("conflicting"))
         )
     return union_all(frames)
