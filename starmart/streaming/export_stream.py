@@ -24,12 +24,15 @@ from pyspark.sql.utils import AnalysisException
 from starmart.functions.text import clean, parse_date, parse_money
 from starmart.schema import ORDER_EXPORT
 from starmart.sources.export import _bad, _trimmed, accepted, quarantined, with_trimmed
+from starmart.sources.merge import latest_per_row
 
 BATCH = "batch_id"
 # Columns of the typed order-line folder the incremental load appends to.
 LOADED_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
                   "quantity", "sales", "discount", "profit", "source_file", "exported_at")
 DEDUP_DELAY = "30 days"
+# Row ids per state range of the live monthly revenue stream.
+STATE_RANGE = 1_000_000
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -247,16 +250,20 @@ def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, out: str, *, pattern: str = "*.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, range_width: int = STATE_RANGE) -> DataFrame:
     """Monthly revenue of the current version of every export line, updated per micro-batch.
 
-    Batch N stores its candidate versions, then compares them with the latest
-    version of the same row ids from batches before N and stores the
-    resulting additive deltas per (month, order): +1 line and +amount for a
-    new current version, -1 and -amount for the version it replaces.  The
-    monthly table is rebuilt only for the months a batch touches.  Every file
-    a batch writes is a pure function of the batches up to N, so replaying a
-    batch after a failure rewrites identical files.
+    State: the current version of each row id, stored in ranges of
+    ``range_width`` consecutive row ids.  Batch N reads only the latest
+    snapshot of the ranges its rows fall in (export files carry recent row
+    ids plus a few corrections, so few ranges), writes their new snapshot
+    under ``state/batch_id=N`` and records the ranges in a manifest.  The
+    change against the previous versions becomes additive deltas per (month,
+    order): +1 line and +amount for a new current version, -1 and -amount for
+    the version it replaces; the monthly table is rebuilt from the deltas of
+    the months the batch touches only.  Every file batch N writes depends only
+    on batches before it, so a batch replayed after a failure rewrites
+    identical files.
     """
     stream = read_export_stream(spark, source, pattern, max_files_per_trigger)
     vschema = T.StructType([
@@ -264,20 +271,25 @@ def stream_monthly_revenue(spark: SparkSession, source: str, out: str, *, patter
         T.StructField("sales_month", T.DateType()), T.StructField("order_key", T.StringType()),
         T.StructField("sales", T.DecimalType(18, 2)),
     ])
+    range_of = (F.floor(F.col("row_id") / F.lit(range_width))).cast("long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_versions(batch), f"{out}/versions", batch_id)
-        cand = spark.read.schema(vschema).parquet(f"{out}/versions/{BATCH}={batch_id}")
-        earlier = _read_batches(spark, f"{out}/versions", vschema)
-        if earlier is not None:
-            earlier = earlier.where(F.col(BATCH) < batch_id).drop(BATCH)
-            prior = earlier.join(cand.select("row_id"), "row_id", "left_semi")
-            prior = prior.groupBy("row_id").agg(
-                F.max_by(F.struct("exported_at", "sales_month", "order_key", "sales"), F.col("exported_at")).alias("_p")
-            ).select("row_id", "_p.*")
-        else:
-            prior = spark.createDataFrame([], vschema)
-        p = prior.select("row_id", *[F.col(c).alias(f"p_{c}") for c in vschema.fieldNames() if c != "row_id"])
+        cand = _versions(batch).withColumn("_range", range_of).persist()
+        ranges = [r["_range"] for r in cand.select("_range").distinct().collect()]
+        manifest = _read_batches(spark, f"{out}/manifest", T.StructType([T.StructField("_range", T.LongType())]))
+        paths = []
+        if manifest is not None and ranges:
+            latest = (
+                manifest.where((F.col(BATCH) < batch_id) & F.col("_range").isin(ranges))
+                .groupBy("_range").agg(F.max(BATCH).alias("b")).collect()
+            )
+            paths = [f"{out}/state/{BATCH}={r['b']}/_range={r['_range']}" for r in latest]
+        old = spark.read.schema(vschema).parquet(*paths) if paths else spark.createDataFrame([], vschema)
+        new_state = latest_per_row(old.unionByName(cand.drop("_range"))).withColumn("_range", range_of)
+        new_state.write.mode("overwrite").partitionBy("_range").parquet(f"{out}/state/{BATCH}={batch_id}")
+        _write_batch(spark.createDataFrame([(r,) for r in ranges], "_range long"), f"{out}/manifest", batch_id)
+
+        p = old.select("row_id", *[F.col(c).alias(f"p_{c}") for c in vschema.fieldNames() if c != "row_id"])
         j = cand.join(p, "row_id", "left")
         wins = j.where(F.col("p_exported_at").isNull() | (F.col("exported_at") > F.col("p_exported_at")))
         plus = wins.select("sales_month", "order_key", F.lit(1).alias("lines"), F.col("sales").alias("revenue"))
@@ -288,11 +300,15 @@ def stream_monthly_revenue(spark: SparkSession, source: str, out: str, *, patter
         delta = plus.unionByName(minus).groupBy("sales_month", "order_key").agg(
             F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
         )
-        _write_batch(delta, f"{out}/deltas", batch_id)
-        all_deltas = spark.read.parquet(f"{out}/deltas")
-        touched = spark.read.parquet(f"{out}/deltas/{BATCH}={batch_id}").select("sales_month").distinct()
-        monthly = monthly_from_deltas(all_deltas.join(touched, "sales_month", "left_semi"))
-        monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        delta.write.mode("overwrite").partitionBy("sales_month").parquet(f"{out}/deltas/{BATCH}={batch_id}")
+        cand.unpersist()
+        months = [r["sales_month"] for r in
+                  spark.read.parquet(f"{out}/deltas/{BATCH}={batch_id}").select("sales_month").distinct().collect()]
+        if not months:
+            return
+        # month is a partition column of the deltas, so only the touched months are read
+        touched = spark.read.parquet(f"{out}/deltas").where(F.col("sales_month").isin(months))
+        monthly_from_deltas(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("sales_month").parquet(f"{out}/monthly")
 
     run_to_end(stream, f"{out}/_checkpoint", handle)
