@@ -497,3 +497,7 @@ def publish_reports(spark: SparkSession, root: str, target: str) -> DataFrame:
     for name in PUBLISHED_REPORTS:
         builders[name](spark, root).write.mode("overwrite").parquet(f"{target}/{name}")
     return checks
+
+
+def export_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_lag_by_day(_export(spark, root))

@@ -43,3 +43,20 @@ cur AS (SELECT * FROM ok QUALIFY ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY
 v AS (SELECT row_id, COUNT(DISTINCT exported_at) AS n FROM order_export GROUP BY 1)
 SELECT cur.*, CAST(v.n AS BIGINT) AS version_count FROM cur JOIN v USING (row_id)
 """
+
+EXPORT_LAG_BY_DAY_SQL = f"""
+WITH d AS (
+  SELECT CAST(exported_at AS DATE) AS export_day, source_file,
+         datediff('day', {sql_date(trimmed('order_date'))}, CAST(exported_at AS DATE)) AS lag
+  FROM order_export
+), f AS (SELECT export_day, CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files, CAST(COUNT(*) AS BIGINT) AS rows
+         FROM d GROUP BY 1),
+l AS (SELECT export_day, COUNT(*) AS rows_dated, SUM(lag) AS s, max(lag) AS max_lag_days,
+             COUNT(*) FILTER (WHERE lag > 7) AS late_rows
+      FROM d WHERE lag IS NOT NULL GROUP BY 1)
+SELECT f.export_day, f.files, f.rows, CAST(coalesce(l.rows_dated, 0) AS BIGINT) AS rows_dated,
+       CASE WHEN l.rows_dated > 0 THEN CAST(CAST(sign(l.s) * ((2 * abs(CAST(l.s AS HUGEINT)) * 100 + l.rows_dated)
+            // (2 * l.rows_dated)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) END AS avg_lag_days,
+       CAST(l.max_lag_days AS BIGINT) AS max_lag_days, CAST(coalesce(l.late_rows, 0) AS BIGINT) AS late_rows
+FROM f LEFT JOIN l USING (export_day)
+"""
