@@ -210,7 +210,9 @@ def stream_file_quality(spark: SparkSession, source: str, out: str, *, pattern:
         sharing = history.join(batch.select("row_id").distinct(), "row_id", "left_semi").select("source_file")
         touched = batch_files.unionByName(sharing).distinct()
         rows = history.join(touched, "source_file", "left_semi")
-        _write_batch(file_quality(rows, history.select("row_id", "exported_at")), f"{out}/quality", batch_id)
+        # first-seen times are needed only for the row ids of the touched files
+        seen = history.select("row_id", "exported_at").join(rows.select("row_id").distinct(), "row_id", "left_semi")
+        _write_batch(file_quality(rows, seen), f"{out}/quality", batch_id)
 
     run_to_end(stream, f"{out}/_checkpoint", handle)
     stats = spark.read.parquet(f"{out}/quality")
