@@ -1,13 +1,15 @@
 """Session helpers: shared work folders, lineage cuts and scalar results.
 
 Jobs that write (extracts, warehouse loads, streaming sinks) need a folder
-that every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; the SQL warehouse folder is the fallback.  Each run
-takes a fresh sub-folder so that concurrent or repeated runs never collide.
+that every executor can reach: the one named by ``spark.checkpoint.dir``.  A
+local session runs in one process, so there the SQL warehouse folder serves
+when the setting is missing; on a cluster a missing setting is an error.  Each
+run takes a fresh sub-folder so that concurrent or repeated runs never collide.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError(
+            "No shared work folder: set spark.checkpoint.dir to a folder that the driver and every executor can reach."
+        )
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starmart"
 
 
@@ -48,6 +54,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared root and read back.
+
+    Later reads take only the columns they need, survive lost executors and
+    never repeat the work behind ``df``.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
