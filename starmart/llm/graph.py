@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import staged
 
 
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The edges of one partition, reduced to one per node: to the smallest node that they connect it with."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        root = x
+        while (up := above.setdefault(root, root)) != root:
+            root = up
+        while above[x] != root:
+            above[x], x = root, above[x]
+        return root
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            a, b = top(a), top(b)
+            if a != b:
+                above[max(a, b)] = min(a, b)
+    nodes = [x for x in above if top(x) != x]
+    yield pd.DataFrame({"a": np.array([above[x] for x in nodes], np.int64), "b": np.array(nodes, np.int64)})
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``edges`` (columns a, b; long).
 
-    Each round hooks every node to its smallest neighbour, follows the hook once
-    more, and contracts the edges to what still differs, so that the graph at
-    least halves.  No node's neighbours are ever gathered in one place.
+    Each partition first reduces its edges to a forest.  Every round then hooks each
+    node to its smallest neighbour, follows the hook once more, and contracts the
+    edges to what still differs, so that the graph at least halves.  No node's
+    neighbours are ever gathered in one place.  An edge from a node to itself counts
+    for nothing.
     """
-    edges = staged(edges.select("a", "b").where("a != b").distinct(), "graph_edges")
+    def reduced(some: DataFrame) -> DataFrame:
+        return staged(some.repartition("a").mapInPandas(_forest, "a long, b long"), "graph_edges")
+
+    edges = reduced(edges.select("a", "b").where("a != b"))
     labels = None
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,10 +58,8 @@ def components(edges: DataFrame) -> DataFrame:
             next_up = hook.select(F.col("node").alias("component"), "root")
             labels = labels.join(next_up, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
         a, b = (hook.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-        edges = staged(
-            edges.join(a, "a").join(b, "b").where("root_a != root_b")
-            .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct(),
-            "graph_edges")
+        edges = reduced(edges.join(a, "a").join(b, "b").where("root_a != root_b")
+                        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     if labels is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return staged(labels, "graph_labels")
+    return labels

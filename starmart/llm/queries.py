@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import id_files, minhash, packing, quality, tokens
+from starmart.llm import id_files, minhash, mixing, packing, passages, quality, tokens
 from starmart.sources.tables import read_table
 
 #: Tokens in a training sequence, and the id that ends each document.
@@ -19,14 +19,18 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as pieces of training sequences: where each piece begins in its document and in its sequence."""
-    docs = read_table(spark, root, "documents")
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces of training sequences: where each piece begins in its document and in its sequence."""
     ids = docs.select("doc_id", tokens.token_ids(F.col("text"), _tokenizer("byte_bpe_50k.json"), END_ID).alias("ids"))
     pieces = tokens.cut_pieces(ids, "doc_id", "ids", SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, packed into as few training sequences as possible."""
+    return pack_documents(read_table(spark, root, "documents"))
+
+
 def token_id_archive(spark: SparkSession, root: str) -> DataFrame:
     """All documents' token ids, written to compact files and read back: their place, number and checksum."""
     docs = read_table(spark, root, "documents")
@@ -43,3 +47,37 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by shingles of two words."""
     return minhash.near_duplicates(read_table(spark, root, "documents"), n_words=2)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with passages that an earlier document has taken out of their text."""
+    return passages.drop_repeats(read_table(spark, root, "documents"))
+
+
+#: Sources by domain; any other source is in the domain "other".
+DOMAINS = {
+    "web": ["src0", "src1", "src2", "src3", "src4", "src5", "src6"],
+    "news": ["src7", "src8", "src9", "src10", "src11"],
+    "books": ["src12", "src13", "src14", "src15"],
+    "forums": ["src16", "src17", "src18", "src19"],
+}
+#: Target weights by path: domain, then language. Nodes without one weigh 1 among their siblings.
+WEIGHTS = {("web",): 3.0, ("news",): 2.5, ("books",): 2.5, ("forums",): 1.5, ("other",): 0.5,
+           **{(domain, "en"): 3.0 for domain in [*DOMAINS, "other"]}}
+
+
+def domain_of(source: Column) -> Column:
+    named = F.lit(None).cast("string")
+    for domain, sources in DOMAINS.items():
+        named = F.when(source.isin(sources), F.lit(domain)).otherwise(named)
+    return F.coalesce(named, F.lit("other"))
+
+
+def mix_by_domain(docs: DataFrame) -> DataFrame:
+    """As many tokens as ``docs`` has, to the target weights of domain, language and source, over up to two epochs."""
+    return mixing.mix(docs, [domain_of(F.col("source")), F.col("lang"), F.col("source")], WEIGHTS, max_epochs=2, seed=11)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of a training mix, once for each epoch that has them."""
+    return mix_by_domain(read_table(spark, root, "documents"))
