@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starmart.session import staged
 
 
-def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The edges of one partition, reduced to one per node: to the smallest node that they connect it with."""
+def forest(pairs: Iterator[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (root, node) that connect what ``pairs`` connect: one per node, to the smallest node it reaches."""
     above: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -24,13 +24,17 @@ def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             above[x], x = root, above[x]
         return root
 
-    for batch in batches:
-        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-            a, b = top(a), top(b)
-            if a != b:
-                above[max(a, b)] = min(a, b)
+    for a, b in pairs:
+        a, b = top(a), top(b)
+        if a != b:
+            above[max(a, b)] = min(a, b)
     nodes = [x for x in above if top(x) != x]
-    yield pd.DataFrame({"a": np.array([above[x] for x in nodes], np.int64), "b": np.array(nodes, np.int64)})
+    return np.array([above[x] for x in nodes], np.int64), np.array(nodes, np.int64)
+
+
+def _reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    roots, nodes = forest(pair for x in batches for pair in zip(x["a"].tolist(), x["b"].tolist()))
+    yield pd.DataFrame({"a": roots, "b": nodes})
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def components(edges: DataFrame) -> DataFrame:
     for nothing.
     """
     def reduced(some: DataFrame) -> DataFrame:
-        return staged(some.repartition("a").mapInPandas(_forest, "a long, b long"), "graph_edges")
+        return staged(some.repartition("a").mapInPandas(_reduce, "a long, b long"), "graph_edges")
 
     edges = reduced(edges.select("a", "b").where("a != b"))
     labels = None

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import id_files, minhash, mixing, packing, passages, quality, tokens
+from starmart.llm import (
+    id_files, language_model, minhash, mixing, packing, page_text, passages, quality, tokens, vectors, warc,
+)
 from starmart.sources.tables import read_table
 
 #: Tokens in a training sequence, and the id that ends each document.
@@ -81,3 +83,26 @@ def mix_by_domain(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents of a training mix, once for each epoch that has them."""
     return mix_by_domain(read_table(spark, root, "documents"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's archive record, written to WARC files and read back."""
+    return warc.write_and_read(read_table(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", page_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links to near copies, and their groups."""
+    return vectors.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likelihood under a model trained on all of them."""
+    docs = read_table(spark, root, "documents")
+    return language_model.score(docs, language_model.train(docs))
