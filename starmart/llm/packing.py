@@ -163,7 +163,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", n_
     An input column named ``sequence_id`` or ``offset`` is replaced.
     """
     spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")  # dealing by range reads its input twice
     fits = F.col(length_col).between(1, capacity)
     numbered = staged(
         # the random second key splits a length that very many pieces share over several partitions

@@ -9,20 +9,21 @@ ids of the words it has met, and only new words go through the tokenizer.
 from __future__ import annotations
 
 import re
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words kept per Python worker; about 200 bytes each. Further words are encoded each time they occur.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 
-# A word of Western European letters, with the one mark that most often follows it.
-_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_SPACE_BEFORE_SPACE = re.compile(r" \s")
+# A word of Western European letters, and the ASCII marks that follow it.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-^`{-~]*)")
+_SPACES_OR_ZERO = re.compile(r"\s\s|\0")
 _WORD_START = re.compile(r"(?= \S)")
 
 
@@ -36,6 +37,10 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Word -> its token ids as little-endian unsigned 32-bit integers; missing words are encoded on first use."""
 
@@ -51,7 +56,7 @@ class WordIds(dict):
         if plain:
             ids = self._merged(plain[1]) + (self._merged(plain[2]) if plain[2] else b"")
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) < WORDS_KEPT:
             self[word] = ids
         return ids
@@ -60,16 +65,15 @@ class WordIds(dict):
         """Ids of a text that the tokenizer treats as one word, straight from its merge model."""
         part = part.lower() if self.drops_space else part
         letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        return _packed([t.id for t in self.model.tokenize(letters)])
 
     def words(self, text: str) -> list[str]:
         """``text`` cut where no token can cross: at spaces, which stay with the word after them if ids keep them."""
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
-        if _SPACE_BEFORE_SPACE.search(text):
+        if _SPACES_OR_ZERO.search(text):
             return _WORD_START.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + w for w in rest)]
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.words(text)))
@@ -90,9 +94,11 @@ def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = word_ids(tokenizer)
-        return pd.Series([ids.encode(t) + end for t in texts], dtype=object)
+        for texts in batches:
+            for i in range(0, len(texts), 500):  # ids take more room than text, so few at a time
+                yield pd.Series([ids.encode(t) + end for t in texts.iloc[i: i + 500]], dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
 
