@@ -100,7 +100,8 @@ def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column
             for i in range(0, len(texts), 500):  # ids take more room than text, so few at a time
                 yield pd.Series([ids.encode(t) + end for t in texts.iloc[i: i + 500]], dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+    # filters on the ids would otherwise be planned with a second encoding of their own
+    return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def cut_pieces(ids: DataFrame, key: str, ids_col: str, size: int) -> DataFrame:
