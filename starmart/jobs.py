@@ -15,6 +15,7 @@ from starmart.operators import itemsets
 from starmart.plans import approx, customers, kpis, models, products, quality, reports, star_build
 from starmart.session import run_folder
 from starmart.sources import export, merge, warehouse
+from starmart.sources.csv_load import CSV_OPTIONS
 from starmart.streaming import export_stream
 from starmart.sources.tables import read_star, read_table
 
@@ -360,7 +361,7 @@ def bi_extract(spark: SparkSession, root: str, target: str | None = None, fmt: s
     warehouse.export_extract(snapshot, target, fmt)
     if fmt == "parquet":
         return spark.read.parquet(target)
-    return spark.read.schema(snapshot.schema).option("header", True).csv(target)
+    return spark.read.schema(snapshot.schema).options(**CSV_OPTIONS).csv(target)
 
 
 def late_export_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +443,8 @@ def kmeans_customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.revenue_forecast(_fact(spark, root))
+    calendar = read_table(spark, root, "dim_date").agg(F.min("date_key"), F.max("date_key")).first()
+    return models.revenue_forecast(_fact(spark, root), span=None if calendar[0] is None else tuple(calendar))
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:

@@ -279,8 +279,9 @@ def customer_lifetime_value(fact: DataFrame, customers: DataFrame, as_of) -> Dat
     aov = M.ratio("_rev", "_orders")
     freq = M.ratio("_orders", "_exposure")
     life = M.ratio("_span", "customers")
-    # aov * freq * life == revenue * span / (exposure * customers) when orders > 0
-    ltv = F.when(F.col("_orders") != 0, M.ratio(F.col("_rev") * F.col("_span"), F.col("_exposure") * F.col("customers")))
+    # aov * freq * life == (revenue / exposure) * (span / customers) when orders > 0; both quotients stay small however much is sold
+    per_day, lifespan = M.ratio("_rev", "_exposure").cast("decimal(32,12)"), life.cast("decimal(14,10)")
+    ltv = F.when(F.col("_orders") != 0, per_day * lifespan)
     return g.select(
         "segment", "customers",
         M.round2(aov).alias("avg_order_value"),

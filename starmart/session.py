@@ -65,6 +65,23 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, in order. Trouble in reading a folder is raised, not taken for absence."""
+    system, where = _file_system(spark, pattern)
+    return sorted(x.getPath().toString() for x in (system.globStatus(where) or []))
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; an existing one is an error."""
+    system, where = _file_system(spark, path)
+    system.create(where, False).close()
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

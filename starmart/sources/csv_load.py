@@ -50,7 +50,8 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     if isinstance(dtype, T.TimestampType):
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+        # with or without a fraction and a zone
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"), text.try_cast(dtype))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

@@ -6,18 +6,20 @@ one.  The set of (row_id, exported_at) pairs seen so far, accepted or not, is
 kept beside the table so that ``version_count`` is the same however the input
 is split into batches, and re-applying a batch changes nothing.
 
-Without a transactional table format the merge rewrites the table: the new
-state is checkpointed (so it no longer depends on the files it replaces) and
-then overwrites the target.
+Without a transactional table format every merge writes the table to a new
+version folder and marks it finished at the end.  Readers and the next merge take
+the last finished version, so a merge that stops half-way changes nothing.  Older
+versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from starmart.session import cut_lineage
+from starmart.session import mark_done, matching_paths
 from starmart.sources.export import _bad, _trimmed, _typed_columns, with_trimmed
 
 # Fields whose format an upsert checks, and fields it requires.
@@ -45,26 +47,19 @@ def latest_per_row(rows: DataFrame) -> DataFrame:
     return rows.groupBy("row_id").agg(F.max_by(F.struct(*cols), F.col("exported_at")).alias("_r")).select("row_id", "_r.*")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge one export batch into the current-state table at ``target``; return the table."""
+    finished = matching_paths(spark, f"{target}/version=*/_FINISHED")
+    last = finished[-1].rpartition("/")[0] if finished else None
     incoming = latest_per_row(upsert_accepted(batch))
     seen = batch.select("row_id", "exported_at").distinct()
-    current = _read_or_none(spark, f"{target}/current")
-    versions = _read_or_none(spark, f"{target}/versions")
-    if current is not None:
-        incoming = latest_per_row(current.select(*STATE_COLUMNS).unionByName(incoming))
-    if versions is not None:
-        seen = versions.unionByName(seen).distinct()
-    seen = cut_lineage(seen)
-    counts = seen.groupBy("row_id").agg(F.count(F.lit(1)).alias("version_count"))
-    state = cut_lineage(incoming.join(counts, "row_id").select(*STATE_COLUMNS, "version_count"))
-    state.write.mode("overwrite").parquet(f"{target}/current")
-    seen.write.mode("overwrite").parquet(f"{target}/versions")
-    return spark.read.parquet(f"{target}/current")
+    if last is not None:
+        incoming = latest_per_row(spark.read.parquet(f"{last}/current").select(*STATE_COLUMNS).unionByName(incoming))
+        seen = spark.read.parquet(f"{last}/seen").unionByName(seen).distinct()
+    number = 1 + (int(last.rpartition("version=")[2].partition("-")[0]) if last else 0)
+    folder = f"{target}/version={number:09d}-{uuid.uuid4().hex[:12]}"
+    seen.write.parquet(f"{folder}/seen")
+    counts = spark.read.parquet(f"{folder}/seen").groupBy("row_id").agg(F.count(F.lit(1)).alias("version_count"))
+    incoming.join(counts, "row_id").select(*STATE_COLUMNS, "version_count").write.parquet(f"{folder}/current")
+    mark_done(spark, f"{folder}/_FINISHED")
+    return spark.read.parquet(f"{folder}/current")

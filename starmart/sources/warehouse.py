@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.combine import one_row
 from starmart.schema import FACT_SALES, STAR_TABLES, required_columns
+from starmart.sources.csv_load import CSV_OPTIONS
 
 FACT_PARTITION = "order_date"
 FACT_CLUSTER = ("customer_key", "product_key")
@@ -134,6 +135,6 @@ def export_extract(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported extract format: {fmt}")

@@ -19,10 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starmart.functions.text import clean, parse_date, parse_money
 from starmart.schema import ORDER_EXPORT
+from starmart.session import matching_paths
 from starmart.sources.export import _bad, _trimmed, accepted, quarantined, with_trimmed
 from starmart.sources.merge import latest_per_row
 
@@ -30,7 +30,6 @@ BATCH = "batch_id"
 # Columns of the typed order-line folder the incremental load appends to.
 LOADED_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
                   "quantity", "sales", "discount", "profit", "source_file", "exported_at")
-DEDUP_DELAY = "30 days"
 # Row ids per state range of the live monthly revenue stream.
 STATE_RANGE = 1_000_000
 
@@ -54,13 +53,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())]))
-        return reader.parquet(path)
-    except AnalysisException:
+    """All finished batches under ``path``, or None before the first; unreadable files are an error."""
+    if not matching_paths(spark, f"{path}/{BATCH}=*/_SUCCESS"):
         return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())]))
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
@@ -103,18 +102,32 @@ def incremental_export_load(spark: SparkSession, source: str, out: str, *, patte
 
 
 def dedup_export(spark: SparkSession, source: str, out: str, *, pattern: str = "*.parquet",
-                 delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass each distinct (row_id, exported_at) row on once.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pass each distinct (row_id, exported_at) row on once, in whatever order the files arrive.
 
-    The event-time column is part of the key and a watermark of ``delay`` lets
-    Spark drop state for exports older than that, so state stays bounded.
-    A delivery arriving more than ``delay`` after newer exports is treated as
-    a late repeat and skipped.
+    The rows passed on so far are the state: they lie in files by export day, and a
+    batch is compared only with the days it contains.  Nothing is held in memory
+    between batches, and a row is never too late.
     """
-    stream = read_export_stream(spark, source, pattern, max_files_per_trigger)
-    deduped = stream.withWatermark("exported_at", delay).dropDuplicates(["row_id", "exported_at"])
-    run_to_end(deduped, f"{out}/_checkpoint", sink=f"{out}/rows")
-    return spark.read.schema(_nullable(ORDER_EXPORT)).parquet(f"{out}/rows")
+    day, key = "export_day", ("row_id", "exported_at")
+    schema = T.StructType([*_nullable(ORDER_EXPORT).fields, T.StructField(day, T.DateType())])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(list(key)).withColumn(day, F.to_date("exported_at")).persist()
+        passed = _read_batches(batch.sparkSession, f"{out}/rows", schema)
+        new = batch
+        if passed is not None:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            passed = passed.where((F.col(BATCH) != batch_id) & (F.col(day).isin(days) | F.col(day).isNull()))
+            passed = passed.select(*[F.col(c).alias(f"_{c}") for c in key])
+            new = batch.join(passed, [batch[c].eqNullSafe(passed[f"_{c}"]) for c in key], "left_anti")
+        new.write.mode("overwrite").partitionBy(day).parquet(f"{out}/rows/{BATCH}={batch_id}")
+        batch.unpersist()
+
+    run_to_end(read_export_stream(spark, source, pattern, max_files_per_trigger), f"{out}/_checkpoint", handle)
+    rows = _read_batches(spark, f"{out}/rows", schema)
+    rows = spark.createDataFrame([], schema) if rows is None else rows
+    return rows.select(*ORDER_EXPORT.fieldNames())
 
 
 # --------------------------------------------------------------------------- late rows

@@ -114,6 +114,23 @@ def test_upsert_is_idempotent_and_split_invariant(spark, raw, tmp_path):
     assert sorted(tuple(r) for r in two.collect()) == snapshot
 
 
+def test_interrupted_upsert_leaves_the_old_table(spark, raw, tmp_path, monkeypatch):
+    target = str(tmp_path / "t")
+    old = merge.upsert(spark, raw.where("row_id % 2 = 0"), target).count()
+
+    def stopped(*_):
+        raise OSError("stopped before the merge was finished")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(merge, "mark_done", stopped)
+        with pytest.raises(OSError):
+            merge.upsert(spark, raw.where("row_id % 2 = 1"), target)
+    assert merge.upsert(spark, raw.where("row_id % 2 = 0"), target).count() == old
+    both = merge.upsert(spark, raw, target)
+    whole = merge.upsert(spark, raw, str(tmp_path / "whole"))
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_upsert_keeps_accepted_version_over_later_rejected(spark, tmp_path):
     df = made_up(spark, [dict(GOOD, sales="10.00"), dict(GOOD, sales="bad")])
     df = df.withColumn("row_id", F.lit(1).cast("long")).withColumn(

@@ -105,6 +105,15 @@ def test_dedup_stream_passes_each_row_once(spark, raw, tmp_path):
     assert multiset(got) == multiset(raw.distinct())
 
 
+def test_dedup_stream_keeps_old_rows_that_arrive_last(spark, raw, tmp_path):
+    """The newest file lands first, then one older file at a time, each after a restart."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for drop in (5, 4, 3, 2, 1):
+        land(raw, landing, [drop])
+        got = S.dedup_export(spark, landing, out, pattern="export_*.parquet", max_files_per_trigger=1)
+    assert multiset(got) == multiset(raw.distinct())
+
+
 def test_file_quality_stream_equals_batch(spark, raw, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(raw, landing, [1, 2, 3, 4, 5])

@@ -75,6 +75,8 @@ def test_bi_extract_keeps_every_fact_row(spark, data_dir, star, tmp_path):
     assert len(parquet.columns) == 28
     csv = jobs.bi_extract(spark, f"{data_dir}/odd", str(tmp_path / "bi_csv"), fmt="csv")
     assert csv.count() == parquet.count()
+    as_text = [F.col(c).cast("string") for c in parquet.columns]
+    assert csv.select(as_text).exceptAll(parquet.select(as_text)).isEmpty()
     assert open([os.path.join(tmp_path / "bi_csv", f) for f in os.listdir(tmp_path / "bi_csv")
                  if f.endswith(".csv")][0]).readline().startswith("order_line_key,")
 
