@@ -47,7 +47,7 @@ def components(edges: DataFrame) -> DataFrame:
     for nothing.
     """
     def reduced(some: DataFrame) -> DataFrame:
-        return staged(some.repartition("a").mapInPandas(_reduce, "a long, b long"), "graph_edges")
+        return staged(some.repartition("a", "b").mapInPandas(_reduce, "a long, b long"), "graph_edges")
 
     edges = reduced(edges.select("a", "b").where("a != b"))
     labels = None
