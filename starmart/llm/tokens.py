@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words kept per Python worker; about 200 bytes each. Further words are encoded each time they occur.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 # A word of Western European letters, and the ASCII marks that follow it.
 _PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-^`{-~]*)")
