@@ -11,8 +11,9 @@ operators compute the same results from one global sort:
 3. Per-partition row counts (one row per partition) give prefix offsets,
    joined back by broadcast: that table's size is bounded by the partition
    count, not by the data.
-4. Group starts and tie starts are ordinary aggregations joined back on their
-   keys, so a hot key is pre-aggregated before any shuffle.
+4. Group starts come from one row per group and partition and are joined back on
+   both, so a group that holds most rows stays spread over its partitions.  Tie
+   starts are ordinary aggregations joined back on their keys.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from starmart.session import cut_lineage
 
 POS = "_pos"
+#: Parts into which the rows that share a value are dealt when they look up that value's count.
+SALTS = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,10 +72,12 @@ def with_positions(
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(POS, F.col("_off") + local + 1)
     if group:
-        starts = out.groupBy(*group).agg(
-            F.min(POS).alias("_start"), F.count(F.lit(1)).alias("_n")
+        here, everywhere = [*group, "_part"], Window.partitionBy(*group)
+        runs = out.groupBy(*here).agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        starts = runs.select(
+            *here, F.min("_first").over(everywhere).alias("_start"), F.sum("_rows").over(everywhere).alias("_n")
         )
-        out = join_null_safe(out, starts, list(group)).withColumn(POS, F.col(POS) - F.col("_start") + 1)
+        out = join_null_safe(out, starts, here).withColumn(POS, F.col(POS) - F.col("_start") + 1)
         out = out.drop("_start")
     else:
         out = out.withColumn("_n", F.col("_all"))
@@ -181,12 +186,14 @@ def count_strictly_before(df: DataFrame, value: str, *, descending: bool = False
 
     Rows are first counted per distinct value (combined map-side), the
     running count runs over the distinct values only, and the result is
-    joined back on the value.  Null values sort last.
+    joined back on the value.  Each value's count stands in ``SALTS`` copies, over
+    which the rows with that value are dealt.  Null values sort last.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     v = F.col(value)
     key = v.desc_nulls_last() if descending else v.asc_nulls_last()
     cum = running_total(hist, "_cnt", [key], name="_cum").select(
-        value, (F.col("_cum") - F.col("_cnt")).alias(name)
+        value, (F.col("_cum") - F.col("_cnt")).alias(name), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
-    return join_null_safe(df, cum, [value])
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int"))
+    return join_null_safe(salted, cum, [value, "_salt"]).drop("_salt")

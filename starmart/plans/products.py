@@ -169,12 +169,17 @@ def _daily(fact: DataFrame) -> DataFrame:
 
 
 def fiscal_quarter_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Revenue, profit and orders per fiscal year and quarter through the calendar."""
+    """Revenue, profit and orders per fiscal year and quarter through the calendar.
+
+    Lines are first summed per day and order, so the distinct counts never see raw lines.
+    """
     cal = F.broadcast(dates.select(F.col("date_key").alias("order_date"), "fiscal_year", "quarter_number"))
-    j = fact.select("order_date", "order_id", "sales_amount", "profit_amount").join(cal, "order_date")
-    g = j.groupBy("fiscal_year", "quarter_number").agg(
-        M.total("sales_amount").alias("revenue"),
-        M.total("profit_amount").alias("profit"),
+    per = fact.where(F.col("order_date").isNotNull()).groupBy("order_date", "order_id").agg(
+        F.sum("sales_amount").alias("_rev"), F.sum("profit_amount").alias("_profit")
+    )
+    g = per.join(cal, "order_date").groupBy("fiscal_year", "quarter_number").agg(
+        M.total("_rev").alias("revenue"),
+        M.total("_profit").alias("profit"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("order_date").alias("days_with_sales"),
     )
