@@ -32,6 +32,8 @@ LOADED_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode",
                   "quantity", "sales", "discount", "profit", "source_file", "exported_at")
 # Row ids per state range of the live monthly revenue stream.
 STATE_RANGE = 1_000_000
+# Delimited exports: quotes inside a field are doubled, and white space belongs to the field.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -39,12 +41,17 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 
 def read_export_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files under ``source`` whose names match ``pattern``, as a stream."""
+                       max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Export files under ``source`` whose names match ``pattern``, as a stream.
+
+    ``fmt`` is "parquet" or "csv"; CSV files have one header row and the export's columns in order.
+    """
     reader = spark.readStream.schema(_nullable(ORDER_EXPORT)).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.format(fmt).load(source)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -78,13 +85,14 @@ def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame,
 
 
 def incremental_export_load(spark: SparkSession, source: str, out: str, *, pattern: str = "*.parquet",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Append accepted export rows, typed, to ``out/lines``; quarantine the rest.
 
+    The files are Parquet or, with ``fmt="csv"``, CSV.
     Rejected rows keep their raw fields and reason under ``out/quarantine``.
     Returns the typed order lines loaded so far.
     """
-    stream = read_export_stream(spark, source, pattern, max_files_per_trigger)
+    stream = read_export_stream(spark, source, pattern, max_files_per_trigger, fmt)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import session
-from starmart.plans import kpis, models
+from starmart.plans import kpis, models, star_build
 from starmart.sources.csv_load import typed_value
 
 
@@ -50,3 +50,11 @@ def test_a_cluster_without_a_shared_folder_is_an_error(monkeypatch):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_root(Session())
+
+
+def test_calendar_over_a_leap_day_and_a_fiscal_year_boundary(spark):
+    days = {r.date_key: tuple(r)[1:] for r in star_build.build_dim_date(spark, "2024-02-28", "2024-07-01").collect()}
+    assert len(days) == 125
+    assert days[date(2024, 2, 29)] == ("Thu", "Thursday", 29, 2, "February", 1, 2024, False, 2024)
+    assert days[date(2024, 6, 30)] == ("Sun", "Sunday", 30, 6, "June", 2, 2024, True, 2024)
+    assert days[date(2024, 7, 1)] == ("Mon", "Monday", 1, 7, "July", 3, 2024, False, 2025)

@@ -56,6 +56,26 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, raw, tmp_path):
     assert quarantine.count() == export.quarantined(raw).count()
 
 
+def test_incremental_load_reads_csv_files(spark, raw, tmp_path):
+    landing = str(tmp_path / "landing")
+    raw.repartition(2).write.options(**S.CSV_OPTIONS, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(landing)
+    lines = S.incremental_export_load(spark, landing, str(tmp_path / "out"), pattern="*.csv", fmt="csv")
+    assert multiset(lines) == multiset(export.accepted(raw).select(*S.LOADED_COLUMNS))
+
+
+def test_incremental_load_reads_hand_written_csv(spark, tmp_path):
+    """An invented export line with a doubled quote, a comma inside a field and a timestamp without a fraction."""
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text(
+        "row_id,order_id,order_date,ship_date,ship_mode,customer_id,customer_name,segment,country,city,state,postal_code,"
+        "region,market,product_id,category,sub_category,product_name,sales,quantity,discount,profit,source_file,exported_at\n"
+        '7,O-1,2024-02-29,2024-03-02,Same Day,C-1,Ann,Consumer,France,Paris,Paris,,West,EU,P-1,Furniture,Chairs,'
+        '"Chair, 18"" wide",1234.50,2,0.2,-3.10,a.csv,2024-03-03 04:05:06\n')
+    row = S.incremental_export_load(spark, str(tmp_path / "landing"), str(tmp_path / "out"), pattern="*.csv", fmt="csv").first()
+    assert (row.row_id, row.product_id, str(row.sales), str(row.profit)) == (7, "P-1", "1234.50", "-3.10")
+    assert row.order_date == dt.date(2024, 2, 29)
+
+
 def batch_monthly(raw):
     order_date, sales = parse_date("order_date"), parse_money("sales")
     ok = raw.where(order_date.isNotNull() & sales.isNotNull()).select(
