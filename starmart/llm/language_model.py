@@ -1,17 +1,24 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts each word from the two before and the two after it.  The
-sum of the log-probabilities of all words, each given its surroundings, says how much
-a document reads like the corpus.
-
-The vocabulary comes from word counts over the whole corpus: frequent words have an
-entry of their own, rare ones share a few.  Training is data-parallel: in each round
-every task trains on its own documents from the same start, and the parameters are
-averaged by the number of words.
+Texts are read as the ids of a byte-level tokenizer, whose vocabulary covers every
+possible text: frequent words have an id of their own, rare and unseen ones are
+spelled with several.  A small network predicts each id from the two before and the
+two after it.  The sum of the log-probabilities of all ids, each given its
+surroundings, says how much a document reads like the corpus.
+
+Ids are the leaves of a Huffman tree over their counts in the whole corpus, and the
+network predicts the turn at each node on the way to a leaf.  The probabilities of all
+ids sum to one, and an id costs as many steps as it has bits, not one for each id of
+the vocabulary.
+
+Training is data-parallel: in each round every
+task trains on its own documents from the same start, and the parameters are averaged
+by the number of ids.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,99 +27,195 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shingles import word_hashes
+from starmart.llm.tokens import token_ids, tokenizer_file, word_ids
 from starmart.session import staged
 
-#: Words with an entry of their own, entries that other words share, and the size of the hidden layer.
-FREQUENT, SHARED, HIDDEN = 384, 64, 24
-#: Every so many words one is trained on, in all documents; all words are scored.
+#: Size of the hidden layer, and how often an id counts that the corpus doesn't have.
+HIDDEN, UNSEEN = 24, 0.01
+#: Every so many ids one is trained on, in all documents; all ids are scored.
 TRAIN_EVERY = 8
 _AROUND = (-2, -1, 1, 2)
-_AT_ONCE = 8192
+#: Ids in a step of training, and ids scored at once.
+_STEP, _AT_ONCE = 2048, 8192
+#: The nodes nearest the root are on most ways, so for these all ids are computed together.
+_BUSY = 256
+
+
+@dataclass
+class Tree:
+    """The way to each leaf: steps ``first[leaf]`` to ``first[leaf + 1]`` of ``node`` and ``turn`` (1 or -1).
+
+    Nodes are numbered by how often they are passed, from the root, which is 0.
+    """
+
+    first: np.ndarray
+    node: np.ndarray
+    turn: np.ndarray
+
+    def steps(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all steps to some leaves: the leaf's place in ``leaves``, node, turn."""
+        sizes = self.first[leaves + 1] - self.first[leaves]
+        begin = np.cumsum(sizes) - sizes
+        row = np.repeat(np.arange(len(leaves)), sizes)
+        at = np.arange(len(row)) + (self.first[leaves] - begin)[row]
+        return row, self.node[at], self.turn[at]
+
+
+def huffman(counts: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """The tree of at least two leaves with positive counts, and for each node the log-odds of turn 1."""
+    n = len(counts)
+    parent, turn, odds = np.zeros(2 * n - 1, np.int64), np.full(2 * n - 1, -1, np.float32), np.zeros(n - 1, np.float32)
+    heap = [(float(c), i) for i, c in enumerate(counts)]
+    heapq.heapify(heap)
+    for node in range(n, 2 * n - 1):
+        (a, i), (b, j) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[i, j]], turn[j], odds[2 * n - 2 - node] = node, 1, np.log(b / a)
+        heapq.heappush(heap, (a + b, node))
+    leaf, at, ways = np.arange(n), np.arange(n), []
+    while len(leaf):  # all leaves climb together
+        ways.append((leaf, 2 * n - 2 - parent[at], turn[at]))
+        below = parent[at] < 2 * n - 2
+        leaf, at = leaf[below], parent[at][below]
+    leaf, node, turns = (np.concatenate(x) for x in zip(*ways))
+    order = np.argsort(leaf, kind="stable")
+    first = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=n))])
+    return Tree(first, node[order].astype(np.int32), turns[order].astype(np.int8)), odds
+
+
+def _add_up(rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of the rows of each."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    begin = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[begin], np.add.reduceat(rows[order], begin, axis=0)
 
 
 @dataclass
 class Model:
-    words: np.ndarray  # hashes of the frequent words, sorted
-    inside: np.ndarray  # (4, entries + 1, hidden): what a word adds from each place; the last entry is outside the text
-    outside: np.ndarray  # (hidden + 1, entries): the last row is the bias
-
-    def entries(self, text: str) -> np.ndarray:
-        hashed = word_hashes(text)
-        if not len(self.words):
-            return (hashed % np.uint64(SHARED)).astype(np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashed), len(self.words) - 1)
-        return np.where(self.words[at] == hashed, at, len(self.words) + (hashed % np.uint64(SHARED)).astype(np.int64))
-
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the log-probabilities of all entries, for rows of four surrounding entries."""
-        hidden = np.tanh(sum(self.inside[i, around[:, i]] for i in range(4)))
-        scores = hidden @ self.outside[:-1] + self.outside[-1]
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def learn(self, around: np.ndarray, word: np.ndarray, rate: float) -> None:
-        """One step of gradient descent."""
-        hidden, log_p = self.predict(around)
-        wrong = np.exp(log_p)
-        wrong[np.arange(len(word)), word] -= 1
-        wrong *= rate / len(word)
-        back = (wrong @ self.outside[:-1].T) * (1 - hidden ** 2)
-        self.outside[:-1] -= hidden.T @ wrong
-        self.outside[-1] -= wrong.sum(axis=0)
-        for i in range(4):
-            np.subtract.at(self.inside[i], around[:, i], back)
-
-
-def _windows(entries: list[np.ndarray], outside: int) -> tuple[np.ndarray, np.ndarray]:
-    """All words of some texts, and the four around each; texts don't see each other."""
+    tokenizer: str
+    tree: Tree
+    inside: np.ndarray  # (4 * (ids + 1), hidden): what an id adds from each place; the last of each place is outside the text
+    outside: np.ndarray  # (nodes, hidden + 1): the last column is the bias
+
+    @property
+    def n_ids(self) -> int:
+        return len(self.tree.first) - 1
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``inside`` for the four surrounding ids, and the hidden layer with a constant for the bias."""
+        rows = around + np.arange(4) * (self.n_ids + 1)
+        hidden = np.tanh(sum(self.inside.take(rows[:, i], axis=0) for i in range(4)))
+        return rows, np.concatenate([hidden, np.ones((len(hidden), 1), np.float32)], axis=1)
+
+    def scores(self, hidden: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The log-odds of turn 1 at each step."""
+        busy, rare = np.flatnonzero(node < _BUSY), np.flatnonzero(node >= _BUSY)
+        out = np.empty(len(row), hidden.dtype)
+        out[busy] = (hidden @ self.outside[:_BUSY].T)[row[busy], node[busy]]
+        out[rare] = np.einsum("ij,ij->i", hidden.take(row[rare], axis=0), self.outside.take(node[rare], axis=0))
+        return out
+
+    def log_p(self, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log-probability of each id, given the four around it."""
+        row, node, turn = self.tree.steps(ids)
+        against = -turn * self.scores(self._hidden(around)[1], row, node)
+        return -np.bincount(row, np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))), len(ids))
+
+
+class Learner:
+    """Gradient descent whose steps shrink, for each row of the parameters, with what it has learnt (Adagrad)."""
+
+    def __init__(self, start: Model, rate: float) -> None:
+        self.model = Model(start.tokenizer, start.tree, start.inside.copy(), start.outside.copy())
+        self.rate = rate
+        self.learnt = {name: np.full(len(getattr(start, name)), 1e-2, np.float32) for name in ("inside", "outside")}
+
+    def _descend(self, name: str, rows: np.ndarray, total: np.ndarray) -> None:
+        self.learnt[name][rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+        getattr(self.model, name)[rows] -= self.rate * total / np.sqrt(self.learnt[name][rows])[:, None]
+
+    def learn(self, around: np.ndarray, ids: np.ndarray) -> None:
+        inside, hidden = self.model._hidden(around)
+        row, node, turn = self.model.tree.steps(ids)
+        wrong = -turn / (1 + np.exp(np.minimum(turn * self.model.scores(hidden, row, node), 80)))
+        outside = self.model.outside
+        busy, rare = np.flatnonzero(node < _BUSY), np.flatnonzero(node >= _BUSY)
+        at_busy = np.zeros((len(ids), min(_BUSY, len(outside))), np.float32)
+        at_busy[row[busy], node[busy]] = wrong[busy]
+        back = at_busy @ outside[:_BUSY]
+        busy_total = at_busy.T @ hidden
+        if len(rare):
+            row, node, wrong = row[rare], node[rare], wrong[rare][:, None]
+            some, total = _add_up(wrong * outside.take(node, axis=0), row)
+            back[some] += total
+            self._descend("outside", *_add_up(wrong * hidden.take(row, axis=0), node))
+        self._descend("outside", np.arange(len(busy_total)), busy_total)
+        back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+        self._descend("inside", *_add_up(np.tile(back, (4, 1)), inside.T.ravel()))
+
+
+def _windows(texts: list[np.ndarray], outside: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some texts, and the four around each; texts don't see each other."""
     gap = np.full(2, outside)
-    line = np.concatenate([gap, *(x for e in entries for x in (e, gap))])
+    line = np.concatenate([gap, *(x for e in texts for x in (e, gap))])
     at = np.flatnonzero(line != outside)
     return line[at], np.stack([line[at + i] for i in _AROUND], axis=1)
 
 
-def _new_model(words: np.ndarray, counts: np.ndarray, rest: int) -> Model:
-    """Predicts by frequency alone, until it is trained."""
-    n, rng = len(words) + SHARED, np.random.default_rng(1)
-    share = np.concatenate([counts, np.full(SHARED, max(rest, 1) / SHARED)])
-    bias = np.log(np.maximum(share, 1) / share.sum())
-    inside = rng.normal(0, 0.1, (4, n + 1, HIDDEN)).astype(np.float32)
-    return Model(words, inside, np.concatenate([rng.normal(0, 0.1, (HIDDEN, n)), bias[None]]).astype(np.float32))
+def _ids(cell: bytes) -> np.ndarray:
+    return np.frombuffer(cell, "<u4").astype(np.int64)
+
+
+def encoded(docs: DataFrame, id_col: str, text_col: str, tokenizer: str) -> DataFrame:
+    """id, n_words and ids of each text, written once for all that reads them."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+
+    @F.pandas_udf("long")
+    def n_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: len(t.encode("utf-8", "surrogatepass").split())).astype("int64")  # at ASCII white space
+
+    return staged(docs.select(F.col(id_col).alias("id"), n_words(text).alias("n_words"), token_ids(text, tokenizer).alias("ids")),
+                  "model_ids")
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 1, rate: float = 4.0) -> Model:
-    """A model of the texts of ``docs``; without any words it knows only shared entries."""
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) -> Model:
+    """A model of texts given by their ``ids``."""
+    size = word_ids(tokenizer).tokenizer.get_vocab_size()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(size, np.int64)
         for batch in batches:
-            words, n = np.unique(np.concatenate([np.array([], np.uint64), *map(word_hashes, batch["text"])]), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
-
-    counts = staged(texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    model = _new_model(words[order], top["n"].to_numpy(np.float64)[order], total - int(top["n"].sum()))
+            for cell in batch["ids"]:
+                if len(cell):
+                    found, times = np.unique(np.frombuffer(cell, "<u4"), return_counts=True)
+                    n[found] += times
+        yield pd.DataFrame({"token": np.flatnonzero(n), "n": n[n > 0]})
+
+    ids = texts.select("ids")
+    found = ids.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.full(size, UNSEEN)
+    counts[found["token"].to_numpy(np.int64)] = found["n"]
+    tree, odds = huffman(counts)
+    inside = np.random.default_rng(1).normal(0, 0.1, (4 * (size + 1), HIDDEN)).astype(np.float32)
+    # predicts by frequency alone, until it is trained
+    model = Model(tokenizer, tree, inside, np.concatenate([np.zeros((size - 1, HIDDEN), np.float32), odds[:, None]], axis=1))
     shapes = model.inside.shape, model.outside.shape
 
     for _ in range(rounds):
         start = model
 
-        def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, seen = Model(start.words, start.inside.copy(), start.outside.copy()), 0
+        def train_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own, seen = Learner(start, rate), 0
             for batch in batches:
                 for i in range(0, len(batch), 256):
-                    word, around = _windows([own.entries(t) for t in batch["text"].iloc[i: i + 256]], own.inside.shape[1] - 1)
+                    word, around = _windows([_ids(x) for x in batch["ids"].iloc[i: i + 256]], start.n_ids)
                     word, around = word[::TRAIN_EVERY], around[::TRAIN_EVERY]
-                    for j in range(0, len(word), 512):
-                        own.learn(around[j: j + 512], word[j: j + 512], rate)
+                    for j in range(0, len(word), _STEP):
+                        own.learn(around[j: j + _STEP], word[j: j + _STEP])
                     seen += len(word)
             if seen:
-                yield pd.DataFrame({"n": [float(seen)], "inside": [own.inside.astype("<f4").tobytes()],
-                                    "outside": [own.outside.astype("<f4").tobytes()]})
+                yield pd.DataFrame({"n": [float(seen)], "inside": [own.model.inside.astype("<f4").tobytes()],
+                                    "outside": [own.model.outside.astype("<f4").tobytes()]})
 
         def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             n, sums = 0.0, [0.0, 0.0]
@@ -124,38 +227,54 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 1, rate: float
                 yield pd.DataFrame({"n": [n], "inside": [(sums[0] / n).astype("<f4").tobytes()], "outside": [(sums[1] / n).astype("<f4").tobytes()]})
 
         kind = "n double, inside binary, outside binary"
-        fitted = staged(texts.mapInPandas(fit, kind), "model_parts")
-        groups = max(1, int(fitted.count() ** 0.5))  # so that neither a task nor the driver gets the parts of all tasks
-        few = fitted.repartition(groups).mapInPandas(average, kind).toPandas()
+        # so that neither a task nor the driver gets the parts of all tasks
+        tasks = ids.sparkSession.sparkContext.defaultParallelism  # a part is large, so one for each core, not for each partition
+        groups = max(1, int(tasks ** 0.5))
+        few = ids.coalesce(tasks).mapInPandas(train_part, kind).repartition(groups).mapInPandas(average, kind).toPandas()
         for mean in average(iter([few])):
-            model = Model(start.words, *(np.frombuffer(mean[c][0], "<f4").reshape(s).copy()
-                                         for c, s in zip(("inside", "outside"), shapes)))
+            model = Model(tokenizer, tree, *(np.frombuffer(mean[c][0], "<f4").reshape(s).copy()
+                                             for c, s in zip(("inside", "outside"), shapes)))
     return model
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: id_col, n_words, log_likelihood (the sum over all words) and mean_log_likelihood.
-
-    A text that is null or has no word scores 0, and its mean is null.
-    """
+def judge(texts: DataFrame, model: Model) -> DataFrame:
+    """id, n_words, log_likelihood and mean_log_likelihood of texts given by id, n_words and ``ids``."""
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            entries = [model.entries(t) for t in batch["text"]]
-            sizes, total = np.array([len(e) for e in entries], np.int64), np.zeros(len(entries))
+            sizes, total = batch["ids"].map(len).to_numpy(np.int64) // 4, np.zeros(len(batch))
             first = 0
-            while first < len(entries):  # texts together until there is enough to do at once
+            while first < len(batch):  # texts together until there is enough to do at once
                 last = first + max(1, int(np.searchsorted(np.cumsum(sizes[first:]), 16 * _AT_ONCE)))
-                word, around = _windows(entries[first:last], model.inside.shape[1] - 1)
+                word, around = _windows([_ids(x) for x in batch["ids"].iloc[first:last]], model.n_ids)
                 log_p = np.empty(len(word))
                 for i in range(0, len(word), _AT_ONCE):
-                    part = model.predict(around[i: i + _AT_ONCE])[1]
-                    log_p[i: i + _AT_ONCE] = part[np.arange(len(part)), word[i: i + _AT_ONCE]]
+                    log_p[i: i + _AT_ONCE] = model.log_p(around[i: i + _AT_ONCE], word[i: i + _AT_ONCE])
                 total[first:last] = np.bincount(np.repeat(np.arange(len(sizes[first:last])), sizes[first:last]), log_p, len(sizes[first:last]))
                 first = last
-            yield pd.DataFrame({"id": batch["id"], "n_words": sizes, "log_likelihood": total})
+            yield pd.DataFrame({"id": batch["id"], "n_words": batch["n_words"], "log_likelihood": np.where(batch["n_words"] > 0, total, 0.0)})
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.mapInPandas(judge, f"id {kind}, n_words long, log_likelihood double").withColumnRenamed("id", id_col)
+    kind = texts.schema["id"].dataType.simpleString()
+    return (texts.mapInPandas(score_part, f"id {kind}, n_words long, log_likelihood double")
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
+
+
+def train(docs: DataFrame, text_col: str = "text", rounds: int = 1, rate: float = 0.1, tokenizer: str | None = None) -> Model:
+    """A model of the texts of ``docs``; ``tokenizer`` is a tokenizers JSON file, by default the word tokenizer."""
+    tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
+    return fit(encoded(docs.select(F.lit(0).alias("id"), text_col), "id", text_col, tokenizer), tokenizer, rounds, rate)
+
+
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: id_col, n_words, log_likelihood (the sum over the whole text) and mean_log_likelihood (per word).
+
+    A text that is null or has no word scores 0, and its mean is null.
+    """
+    return judge(encoded(docs, id_col, text_col, model.tokenizer), model).withColumnRenamed("id", id_col)
+
+
+def score_by_own_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``score`` under a model trained on ``docs`` itself; texts are encoded once for both."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    texts = encoded(docs, id_col, text_col, tokenizer)
+    return judge(texts, fit(texts, tokenizer)).withColumnRenamed("id", id_col)

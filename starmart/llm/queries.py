@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,9 @@ from starmart.sources.tables import read_table
 SEQUENCE_TOKENS, END_ID = 1024, 2
 
 
-def _tokenizer(name: str) -> str:
-    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def pack_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as pieces of training sequences: where each piece begins in its document and in its sequence."""
-    ids = docs.select("doc_id", tokens.token_ids(F.col("text"), _tokenizer("byte_bpe_50k.json"), END_ID).alias("ids"))
+    ids = docs.select("doc_id", tokens.token_ids(F.col("text"), tokens.tokenizer_file("byte_bpe_50k.json"), END_ID).alias("ids"))
     pieces = tokens.cut_pieces(ids, "doc_id", "ids", SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -36,7 +29,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_id_archive(spark: SparkSession, root: str) -> DataFrame:
     """All documents' token ids, written to compact files and read back: their place, number and checksum."""
     docs = read_table(spark, root, "documents")
-    return id_files.write_and_read(docs, _tokenizer("word_bpe_49k.json"), END_ID).select(
+    return id_files.write_and_read(docs, tokens.tokenizer_file("word_bpe_49k.json"), END_ID).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -104,5 +97,4 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likelihood under a model trained on all of them."""
-    docs = read_table(spark, root, "documents")
-    return language_model.score(docs, language_model.train(docs))
+    return language_model.score_by_own_model(read_table(spark, root, "documents"))

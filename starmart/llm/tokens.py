@@ -8,6 +8,7 @@ ids of the words it has met, and only new words go through the tokenizer.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -79,6 +80,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, self.words(text)))
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
     """This worker's words for one tokenizer file."""

@@ -157,6 +157,30 @@ def test_model_predicts_held_out_text_better_than_frequencies(spark):
     assert all(odd[i].n_words == 0 and odd[i].log_likelihood == 0 and odd[i].mean_log_likelihood is None for i in (400, 401))
 
 
+def test_made_up_words_score_below_prose(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice(("th", "er", "on", "an", "re")) for _ in range(4)) for _ in range(600)]
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(300)]
+    # invented for the test: words that no text has
+    unseen = " ".join("".join(rng.choice("qxzjkvw") for _ in range(8)) for _ in range(200))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, unseen)], docs.schema)
+    got = {r.doc_id: r.mean_log_likelihood for r in language_model.score(docs.unionByName(odd), language_model.train(docs)).collect()}
+    assert got.pop(-1) < min(got.values()) - 5
+
+
+def test_all_ids_share_a_probability_of_one():
+    counts = np.array([50, 1, 7, 0.01, 7, 300])
+    tree, odds = language_model.huffman(counts)
+    rng, n = np.random.default_rng(1), len(counts)
+    outside = np.concatenate([np.zeros((n - 1, language_model.HIDDEN)), odds[:, None]], axis=1)
+    model = language_model.Model("", tree, rng.normal(size=(4 * (n + 1), language_model.HIDDEN)), outside)
+    around = np.tile([0, 3, n, 5], (n, 1))
+    assert np.allclose(np.exp(model.log_p(around, np.arange(n))), counts / counts.sum())
+    model.outside = rng.normal(size=outside.shape)
+    assert np.isclose(np.exp(model.log_p(around, np.arange(n))).sum(), 1)
+
+
 def test_crc_of_pieces_covers_each_document(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.where("doc_id IS NOT NULL").select("doc_id", tokens.token_ids(F.col("text"), path, 2).alias("ids"))
