@@ -11,7 +11,7 @@ network predicts the turn at each node on the way to a leaf.  The probabilities
 ids sum to one, and an id costs as many steps as it has bits, not one for each id of
 the vocabulary.
 
-Training is data-parallel: in each round every
+Training takes every id of every document and is data-parallel: in each round every
 task trains on its own documents from the same start, and the parameters are averaged
 by the number of ids.
 """
@@ -32,8 +32,6 @@ from starmart.session import staged
 
 #: Size of the hidden layer, and how often an id counts that the corpus doesn't have.
 HIDDEN, UNSEEN = 24, 0.01
-#: Every so many ids one is trained on, in all documents; all ids are scored.
-TRAIN_EVERY = 8
 _AROUND = (-2, -1, 1, 2)
 #: Ids in a step of training, and ids scored at once.
 _STEP, _AT_ONCE = 2048, 8192
@@ -209,7 +207,6 @@ def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) ->
             for batch in batches:
                 for i in range(0, len(batch), 256):
                     word, around = _windows([_ids(x) for x in batch["ids"].iloc[i: i + 256]], start.n_ids)
-                    word, around = word[::TRAIN_EVERY], around[::TRAIN_EVERY]
                     for j in range(0, len(word), _STEP):
                         own.learn(around[j: j + _STEP], word[j: j + _STEP])
                     seen += len(word)

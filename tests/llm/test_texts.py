@@ -181,6 +181,15 @@ def test_all_ids_share_a_probability_of_one():
     assert np.isclose(np.exp(model.log_p(around, np.arange(n))).sum(), 1)
 
 
+def test_training_reaches_every_word(spark):
+    # one word in eight is always the same, so that a model which sees only those never learns the pairs between them
+    rng = random.Random(6)
+    texts = [(i, " ".join(" ".join(["z", *rng.choice((("a", "b"), ("c", "d"))), "y", "y", "y", "y", "y"]) for _ in range(64))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    mean = lambda rounds: language_model.score(docs, language_model.train(docs, rounds=rounds)).agg(F.avg("mean_log_likelihood")).first()[0]
+    assert mean(1) > -0.4 > mean(0)
+
+
 def test_crc_of_pieces_covers_each_document(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.where("doc_id IS NOT NULL").select("doc_id", tokens.token_ids(F.col("text"), path, 2).alias("ids"))
