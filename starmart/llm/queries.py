@@ -69,8 +69,13 @@ def domain_of(source: Column) -> Column:
 
 
 def mix_by_domain(docs: DataFrame) -> DataFrame:
-    """As many tokens as ``docs`` has, to the target weights of domain, language and source, over up to two epochs."""
-    return mixing.mix(docs, [domain_of(F.col("source")), F.col("lang"), F.col("source")], WEIGHTS, max_epochs=2, seed=11)
+    """As many tokens as ``docs`` has, to the target weights of domain, language and source, over up to two epochs.
+
+    Tokens are those that ``pack_documents`` packs, with the one that ends each document.
+    """
+    ids = tokens.token_ids(F.col("text"), tokens.tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return mixing.mix(docs, [domain_of(F.col("source")), F.col("lang"), F.col("source")], WEIGHTS, max_epochs=2, seed=11,
+                      tokens=(F.octet_length(ids) / 4).cast("long"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

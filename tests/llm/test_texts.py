@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm import id_files, language_model, minhash, mixing, packing, passages, quality, tokens
+from starmart.llm import id_files, language_model, minhash, mixing, packing, passages, quality, queries, tokens
 
 COLUMNS = "doc_id long, text string, lang string, source string, key string, id long"
 
@@ -145,6 +145,17 @@ def test_mix_meets_its_budgets(spark):
     assert mixing.mix(docs.limit(0), [F.col("source")], {}).count() == 0
 
 
+def test_mix_counts_the_tokens_that_are_packed(spark):
+    # equal bytes, but invented words take more tokens than common ones
+    common, rare = "the people of the house " * 5, "the people of a xqzv jwq " * 5
+    rows = [(i, (common, rare)[i % 2][:110] + f" {i:04}", "en", ("src0", "src1")[i % 2]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    ids = tokens.token_ids(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    got = queries.mix_by_domain(docs).select("source", (F.octet_length(ids) / 4).alias("n")).groupBy("source").agg(F.sum("n").alias("n"))
+    n = {r.source: r.n for r in got.collect()}
+    assert abs(n["src0"] / n["src1"] - 1) < 0.01
+
+
 def test_model_predicts_held_out_text_better_than_frequencies(spark):
     pairs = [("a", "b"), ("c", "d"), ("e", "f"), ("g", "h")]
     rng = random.Random(3)
