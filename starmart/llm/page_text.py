@@ -6,6 +6,7 @@ summed up over the page; the two ratios are smoothed over neighbouring nodes, fu
 by multiplication and compared with the page's mean.  Paths above it hold prose.  The
 element that encloses them is the article; its headings and short paragraphs belong to
 the text too, while menus, adverts, forms and comments are left out wherever they stand.
+Blocks that are mostly links count as menus outside the article, and belong to it inside.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var td th".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and words in class, id and role, of what surrounds an article.
 _AROUND = frozenset("nav footer aside form head button select dialog menu".split())
 _AROUND_WORDS = frozenset(
@@ -139,9 +141,14 @@ def main_text(html: str) -> str:
     body = max(most, default=0, key=lambda i: len(elements[i].parents))
     chain = (*elements[body].parents, body)
     body = next((i for i in chain if elements[i].tag == "article"), next((i for i in chain if elements[i].tag == "main"), body))
-    return "\n".join(
-        words for e, words, links in kept
-        if not links and (e == body or body in elements[e].parents or elements[e].tag == "h1" and e < body))
+    whole_page = elements[body].tag in ("", "html", "body")  # then menus can stand in it too, but no menu is a heading
+
+    def belongs(e: int, links: bool) -> bool:
+        if e == body or body in elements[e].parents:
+            return not links or not whole_page or elements[e].tag in _HEADINGS
+        return not links and elements[e].tag == "h1" and e < body
+
+    return "\n".join(words for e, words, links in kept if belongs(e, links))
 
 
 def extracted(html: Column) -> Column:

@@ -34,6 +34,12 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("a < b") == "a < b"  # a bracket that opens no tag is text
 
 
+def test_links_inside_the_article_stay():
+    page = """<body><ul><li><a href=x>Menu entry</a></li></ul><article><h1><a href=x>My title</a></h1><p>A first paragraph, with text. It goes on.</p>
+      <h2><a href=#s>Sources</a></h2><ul><li><a href=y>One source</a></li></ul></article><div><a href=z>Imprint</a></div></body>"""
+    assert main_text(page) == "My title\nA first paragraph, with text. It goes on.\nSources\nOne source"
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
