@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import id_files, language_model, minhash, mixing, packing, passages, quality, queries, tokens
 
 COLUMNS = "doc_id long, text string, lang string, source string, key string, id long"
@@ -115,6 +116,12 @@ def test_near_copies_equal_brute_force(spark, docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, prose(80, 1)), (1, prose(80, 1)), (2, prose(80, 2)), (None, prose(80, 3)), (None, prose(80, 3))]
+    got = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(str(r.doc_id) for r in got.collect()) == ["1", "2", "None", "None"]
+
+
 def test_shared_passage_stays_once(spark, docs):
     before = {r.doc_id: r.text for r in docs.collect()}
     got = passages.drop_repeats(docs)
