@@ -97,6 +97,12 @@ def test_monthly_revenue_stream_equals_batch(spark, raw, tmp_path, width):
     assert multiset(got) == multiset(batch_monthly(raw))
 
 
+def test_monthly_revenue_of_no_files_is_empty(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    got = S.stream_monthly_revenue(spark, str(tmp_path / "landing"), str(tmp_path / "out"), pattern="export_*.parquet")
+    assert got.count() == 0
+
+
 def test_monthly_revenue_moves_a_correction_to_its_new_month(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     schema = "row_id long, order_id string, order_date string, sales string, exported_at timestamp"
