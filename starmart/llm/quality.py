@@ -113,7 +113,7 @@ def default_rules(text_col: str = "text") -> list[Rule]:
         Rule("word_length", ~(F.col("word_chars") / F.greatest(n, F.lit(1))).between(3, 12)),
         Rule("repeated_lines", F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
         Rule("capitals", share(r"\P{Lu}+") > 0.3),
-        Rule("few_letters", share(r"\P{L}+") < 0.7),
+        Rule("few_letters", share(r"[^\p{L}\p{M}]+") < 0.7),
         Rule("cut_off_lines", cut_off > 0.3 * F.col("n_lines")),
     ]
 

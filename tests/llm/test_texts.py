@@ -97,6 +97,12 @@ def test_quality_measures_and_verdicts(spark, docs):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_vowel_signs_count_as_letters(spark):
+    words = "हिन्दी किताबें विद्यार्थी सुन्दर नदियों पुस्तकों मित्रों स्थिति दुनिया मिट्टी चिड़ियों कहानियाँ बिल्ली सूर्योदय दीवारें भूमिका पृथ्वी संस्कृति".split()
+    text = " ".join(random.Random(1).choices(words, k=80))  # made up for the test: Hindi words in random order
+    assert quality.judge(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().kept
+
+
 def test_near_copies_equal_brute_force(spark, docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
