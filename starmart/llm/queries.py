@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    id_files, language_model, minhash, mixing, packing, page_text, passages, quality, tokens, vectors, warc,
+    hard_negatives, id_files, language_model, lexical, minhash, mixing, packing, page_text, passages, quality, secrets, tokens,
+    vectors, warc,
 )
 from starmart.sources.tables import read_table
 
@@ -103,3 +104,27 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likelihood under a model trained on all of them."""
     return language_model.score_by_own_model(read_table(spark, root, "documents"))
+
+
+def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh has the next of the ten labels, as noise to train against."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    rows = read_table(spark, root, "embeddings").withColumn("label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label))
+    return hard_negatives.hard_negatives(rows, vec_id % 50 == 0)
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best, to look for leaked test material."""
+    return lexical.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets: how many of the three common kinds, a digest of their places, and the places of all kinds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.scan(docs, secrets.new_ledger(spark))
+    common = ["assign", "access", "hex"]
+    of_kind = lambda *kinds: F.filter("spans", lambda x: x["kind"].isin(*kinds))
+    text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(text(of_kind(*common)), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
