@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import small
 from starmart.llm.tokens import token_ids, tokenizer_file, word_ids
 from starmart.session import staged
 
@@ -238,7 +239,7 @@ def judge(texts: DataFrame, model: Model) -> DataFrame:
     """id, n_words, log_likelihood and mean_log_likelihood of texts given by id, n_words and ``ids``."""
 
     def score_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             sizes, total = batch["ids"].map(len).to_numpy(np.int64) // 4, np.zeros(len(batch))
             first = 0
             while first < len(batch):  # texts together until there is enough to do at once

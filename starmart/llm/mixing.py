@@ -70,7 +70,7 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[Path, float]
     ``budget`` is in tokens, by default as many as ``docs`` has.  A leaf never
     exceeds its budget, and falls short of it by less than one document.  Documents
     without tokens go with their place in the order.  Repeated rows are taken or left
-    together.  An input column named ``epoch`` is replaced.
+    together.  An input column named ``epoch`` is replaced, others stay as they are.
     """
     spark = docs.sparkSession
     tokens = estimated_tokens(F.col(text_col)) if tokens is None else tokens
@@ -109,8 +109,8 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[Path, float]
     chosen = F.broadcast(spark.createDataFrame(final, "_leaf long, _whole int, _end long, _all boolean").coalesce(1))
     extra = (F.col("_all") | F.coalesce(order(F.col("_whole")) < F.col("_end"), F.lit(False))).cast("int")
     return (
-        docs.drop("epoch").withColumns({"_leaf": leaf, "_text": F.xxhash64(text_col)})
+        docs.select(F.struct("*").alias("_row"), F.col(id_col), leaf.alias("_leaf"), F.xxhash64(text_col).alias("_text"))
         .join(chosen, "_leaf").withColumn("_copies", F.col("_whole") + extra).where("_copies > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .select(*[c for c in docs.columns if c != "epoch"], "epoch")
+        .select(*[F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "epoch"], "epoch")
     )

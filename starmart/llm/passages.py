@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import small
 from starmart.llm.shingles import mix
 from starmart.session import staged
 
@@ -62,12 +63,12 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
     """``docs`` with repeated passages taken out of ``text_col``; every row stays, a full copy with an empty text.
 
     The smallest id keeps a passage, and within a document its first occurrence.
-    Null texts stay null.  Rows equal in id and text count as one document.  An input
-    column named ``_text`` or ``_repeated`` is replaced and dropped.
+    Null texts stay null.  Rows equal in id and text count as one document.  Other columns
+    stay as they are, whatever their names.
     """
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             digests, counts = [], []
             for text in batch["text"]:
                 data = text.encode("utf-8", "surrogatepass")
@@ -81,8 +82,9 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
                 "chunk": np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts),
             })
 
-    named = docs.drop("_text", "_repeated").withColumn("_text", F.xxhash64(text_col))
-    chunk = named.where(F.length(text_col) > 0).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), "_text")
+    named = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("_text"))
+    chunk = named.where(F.length("text") > 0).select("id", "text", "_text")
     chunk = chunk.mapInPandas(chunks, "digest long, id long, _text long, chunk int")
     place = F.struct("id", "_text", "chunk")
     first = (chunk.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -97,5 +99,6 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
                           for t, n in zip(texts, numbers)], dtype=object)
 
     marks = repeated.withColumnsRenamed({"id": "_id", "_text": "_of"})
-    joined = named.join(marks, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_of")), "left")
-    return joined.withColumn(text_col, cleaned(F.col(text_col), F.col("_repeated"))).select(*docs.drop("_text", "_repeated").columns)
+    joined = named.join(marks, F.col("id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_of")), "left")
+    return joined.withColumn("text", cleaned(F.col("text"), F.col("_repeated"))).select(
+        *[F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])

@@ -3,7 +3,7 @@
 Every tokenizer of the BPE family splits a text into words before it merges
 bytes, and never merges across a word border.  The ids of a text are therefore
 the ids of its words in order, and words repeat: each Python worker keeps the
-ids of the words it has met, and only new words go through the tokenizer.
+ids of the words it has met twice, and other words go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words kept per Python worker; about 200 bytes each. Further words are encoded each time they occur.
-WORDS_KEPT = 500_000
+#: Words kept per Python worker; about 160 bytes each. Further words are encoded each time they occur.
+WORDS_KEPT = 300_000
+#: Bytes that tell whether a word was met before, by its hash; most words of a corpus occur only once.
+_MARKS = 1 << 21
 
 # A word of Western European letters, and the ASCII marks that follow it.
 _PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-^`{-~]*)")
@@ -51,6 +53,7 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         #: Vocabularies with word ends drop white space and case; the others keep both.
         self.drops_space = bool(self.model.end_of_word_suffix)
+        self.met = bytearray(_MARKS)
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
@@ -59,7 +62,10 @@ class WordIds(dict):
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) < WORDS_KEPT:
-            self[word] = ids
+            mark = hash(word) % _MARKS
+            if self.met[mark]:
+                self[word] = ids
+            self.met[mark] = 1
         return ids
 
     def _merged(self, part: str) -> bytes:
