@@ -71,3 +71,16 @@ def ratio_at_least(num, den, threshold: str) -> Column:
     d = col_(den)
     t = F.lit(Decimal(threshold))
     return F.when(d > 0, n >= d * t).when(d < 0, n <= d * t)
+
+
+def rounded_quotient(num, den) -> Column:
+    """``num / den`` rounded half away from zero, for whole decimals of up to 37 digits and a positive divisor.
+
+    Decimal division keeps only so many places; here the remainder decides, so the result is exact.
+    """
+    n, d = col_(num).cast("decimal(38,0)"), col_(den).cast("decimal(38,0)")
+    size = F.abs(n)
+    rest = size % d
+    whole = ((size - rest) / d).cast("decimal(38,0)")
+    up = F.when(rest >= d - rest, 1).otherwise(0)
+    return (F.signum(n.cast("double")).cast("decimal(1,0)") * (whole + up)).cast("decimal(38,0)")

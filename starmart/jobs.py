@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import itemsets
-from starmart.plans import approx, customers, kpis, models, products, quality, reports, star_build
+from starmart.plans import (
+    approx, cleaning, customers, drivers, kpis, models, products, quality, reports, restatements, star_build,
+)
 from starmart.session import run_folder
 from starmart.sources import export, merge, warehouse
 from starmart.sources.csv_load import CSV_OPTIONS
@@ -503,3 +505,22 @@ def publish_reports(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 def export_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
     return export.export_lag_by_day(_export(spark, root))
+
+
+def monthly_revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return restatements.monthly_revenue_restatements(_export(spark, root))
+
+
+def acquisition_payback(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return drivers.acquisition_payback(read_table(spark, root, "marketing_spend"), star.fact, star.locations, star.dates)
+
+
+def margin_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    star = read_star(spark, root)
+    return drivers.margin_change_drivers(star.fact, star.products, star.dates)
+
+
+def clean_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write a star that passes every check under ``target``; return each fact row with what became of it."""
+    return cleaning.clean_star(spark, read_star(spark, root), target or run_folder(spark, "clean_star"))

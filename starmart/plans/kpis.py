@@ -9,6 +9,8 @@ only ever see aggregated periods or categories.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -279,15 +281,16 @@ def customer_lifetime_value(fact: DataFrame, customers: DataFrame, as_of) -> Dat
     aov = M.ratio("_rev", "_orders")
     freq = M.ratio("_orders", "_exposure")
     life = M.ratio("_span", "customers")
-    # aov * freq * life == (revenue / exposure) * (span / customers) when orders > 0; both quotients stay small however much is sold
-    per_day, lifespan = M.ratio("_rev", "_exposure").cast("decimal(32,12)"), life.cast("decimal(14,10)")
-    ltv = F.when(F.col("_orders") != 0, per_day * lifespan)
+    # aov * freq * life == revenue * span / (exposure * customers) when there are orders; in cents, and divided only once
+    cents = (F.col("_rev") * 100).cast("decimal(23,0)") * F.col("_span").cast("decimal(15,0)")
+    shares = F.col("_exposure").cast("decimal(19,0)") * F.col("customers").cast("decimal(19,0)")
+    ltv = F.when(F.col("_orders") != 0, M.rounded_quotient(cents, shares)) * F.lit(Decimal("0.01"))
     return g.select(
         "segment", "customers",
         M.round2(aov).alias("avg_order_value"),
         F.round(freq, 6).cast("decimal(38,6)").alias("purchase_frequency"),
         M.round2(life).alias("lifespan_days"),
-        M.round2(ltv).alias("ltv"),
+        ltv.cast("decimal(38,2)").alias("ltv"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.combine import one_row
+from starmart.operators.skew import heavy_keys, join_uneven
 from starmart.schema import FACT_SALES, STAR_TABLES, required_columns
 from starmart.sources.csv_load import CSV_OPTIONS
 
@@ -111,16 +112,17 @@ def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame, locati
 
     Left joins keep every fact row (orphans get null attributes); a repeated
     dimension key repeats the line, as a join does.  The calendar is
-    broadcast (one row per day); the other joins are left to adaptive
-    execution, which broadcasts small dimensions and splits skewed keys.
+    broadcast (one row per day).  Customers and products that hold a large share of
+    the lines are joined apart from the others, so that no task gets all of their lines.
     """
     c = customers.select("customer_key", "customer_name", "segment")
     p = products.select("product_key", "product_name", "category", "sub_category")
     loc = locations.select("location_key", "country", "region", "state", "city", "postal_code", "market")
     d = dates.select(F.col("date_key").alias("order_date"), "year_number", "month_number", "fiscal_year", "is_weekend")
+    large_customers, large_products = heavy_keys(fact, "customer_key"), heavy_keys(fact, "product_key")
+    lines = join_uneven(fact, c, "customer_key", heavy=large_customers)
     return (
-        fact.join(c, "customer_key", "left")
-        .join(p, "product_key", "left")
+        join_uneven(lines, p, "product_key", heavy=large_products)
         .join(loc, "location_key", "left")
         .join(F.broadcast(d), "order_date", "left")
         .select(*FACT_SALES.fieldNames(), "customer_name", "segment", "product_name", "category", "sub_category",
