@@ -14,27 +14,28 @@ Rerunning a job over unchanged input finds no new files and adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import AnalysisException
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.text import clean, parse_date, parse_money
 from starmart.schema import ORDER_EXPORT
 from starmart.session import matching_paths
 from starmart.sources.export import _bad, _trimmed, accepted, quarantined, with_trimmed
-from starmart.sources.merge import latest_per_row
 
 BATCH = "batch_id"
 # Columns of the typed order-line folder the incremental load appends to.
 LOADED_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
                   "quantity", "sales", "discount", "profit", "source_file", "exported_at")
-# Row ids per state range of the live monthly revenue stream.
-STATE_RANGE = 1_000_000
-# Delimited exports: quotes inside a field are doubled, and white space belongs to the field.
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Consecutive row ids that share one entry of the live monthly revenue stream's state.
+IDS_PER_STATE = 500
+# Delimited exports: quotes inside a field are doubled, and white space and line breaks belong to the field.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -46,6 +47,7 @@ def read_export_stream(spark: SparkSession, source: str, pattern: str = "*.parqu
     """Export files under ``source`` whose names match ``pattern``, as a stream.
 
     ``fmt`` is "parquet" or "csv"; CSV files have one header row and the export's columns in order.
+    A CSV file is read by one task, as only a full read tells line breaks inside fields from the ends of rows.
     """
     reader = spark.readStream.schema(_nullable(ORDER_EXPORT)).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -245,20 +247,26 @@ def stream_file_quality(spark: SparkSession, source: str, out: str, *, pattern:
 
 # --------------------------------------------------------------------------- live monthly revenue
 
+_VERSION = ("row_id", "exported", "month", "order_key", "cents")
+_STATE = "row_id array<long>, exported array<long>, month array<int>, order_key array<string>, cents array<long>"
+_DELTAS = f"order_key string, lines long, revenue decimal(38,2), {BATCH} long, sales_month date"
+_CHANGE = "month int, order_key string, lines long, cents long"
 
-def _versions(batch: DataFrame) -> DataFrame:
-    """Accepted rows of a batch, latest per row_id, as (row_id, exported_at, month, order, sales)."""
-    order_date = parse_date("order_date")
-    sales = parse_money("sales")
-    rows = batch.where(order_date.isNotNull() & sales.isNotNull() & F.col("row_id").isNotNull()).select(
-        "row_id", "exported_at",
-        F.trunc(order_date, "month").alias("sales_month"),
-        clean("order_id").alias("order_key"),
-        sales.alias("sales"),
-    )
-    return rows.groupBy("row_id").agg(
-        F.max_by(F.struct("exported_at", "sales_month", "order_key", "sales"), F.col("exported_at")).alias("_v")
-    ).select("row_id", "_v.*")
+
+def _replace_versions(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the latest version of each row id in ``state``; yield +1 line for each that is new and -1 for each that goes."""
+    before = {row_id: version for row_id, *version in zip(*state.get)} if state.exists else {}
+    now = dict(before)
+    for part in parts:
+        for row_id, *version in part[list(_VERSION)].itertuples(index=False, name=None):
+            if row_id not in now or version[0] > now[row_id][0]:
+                now[row_id] = version
+    changed = [row_id for row_id in now if now[row_id] is not before.get(row_id)]
+    if changed:
+        state.update(tuple(map(list, zip(*[(row_id, *version) for row_id, version in now.items()]))))
+        rows = [(month, order, 1, cents) for _, month, order, cents in (now[x] for x in changed)]
+        rows += [(month, order, -1, -cents) for _, month, order, cents in (before[x] for x in changed if x in before)]
+        yield pd.DataFrame(rows, columns=["month", "order_key", "lines", "cents"])
 
 
 def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
@@ -274,70 +282,36 @@ def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, out: str, *, pattern: str = "*.parquet",
-                           max_files_per_trigger: int | None = None, range_width: int = STATE_RANGE) -> DataFrame:
+                           max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Monthly revenue of the current version of every export line, updated per micro-batch.
 
-    State: the current version of each row id, stored in ranges of
-    ``range_width`` consecutive row ids.  Batch N reads only the latest
-    snapshot of the ranges its rows fall in (export files carry recent row
-    ids plus a few corrections, so few ranges), writes their new snapshot
-    under ``state/batch_id=N`` and records the ranges in a manifest.  The
-    change against the previous versions becomes additive deltas per (month,
-    order): +1 line and +amount for a new current version, -1 and -amount for
-    the version it replaces; the monthly table is rebuilt from the deltas of
-    the months the batch touches only.  Every file batch N writes depends only
-    on batches before it, so a batch replayed after a failure rewrites
-    identical files.
+    The current versions are the query's keyed state, which Spark keeps with the checkpoint.  A new version gives changes
+    per month and order: +1 line and its amount, and -1 line and the amount of the version it replaces.  Each
+    batch's changes lie in a folder of their own, by month, and the monthly table is rebuilt for the
+    months that a batch touches.  A batch that is replayed after a failure finds the state
+    it found before, and writes the same files again.
     """
-    stream = read_export_stream(spark, source, pattern, max_files_per_trigger)
-    vschema = T.StructType([
-        T.StructField("row_id", T.LongType()), T.StructField("exported_at", T.TimestampType()),
-        T.StructField("sales_month", T.DateType()), T.StructField("order_key", T.StringType()),
-        T.StructField("sales", T.DecimalType(18, 2)),
-    ])
-    range_of = (F.floor(F.col("row_id") / F.lit(range_width))).cast("long")
+    order_date, sales = parse_date("order_date"), parse_money("sales")
+    rows = read_export_stream(spark, source, pattern, max_files_per_trigger, fmt)
+    versions = rows.where(order_date.isNotNull() & sales.isNotNull() & F.col("row_id").isNotNull()).select(
+        F.floor(F.col("row_id") / IDS_PER_STATE).alias("ids"), "row_id", F.coalesce(F.unix_micros("exported_at"), F.lit(0)).alias("exported"),
+        F.unix_date(F.trunc(order_date, "month")).alias("month"), clean("order_id").alias("order_key"), (sales * 100).cast("long").alias("cents"))
+    changes = versions.groupBy("ids").applyInPandasWithState(
+        _replace_versions, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cand = _versions(batch).withColumn("_range", range_of).persist()
-        ranges = [r["_range"] for r in cand.select("_range").distinct().collect()]
-        manifest = _read_batches(spark, f"{out}/manifest", T.StructType([T.StructField("_range", T.LongType())]))
-        paths = []
-        if manifest is not None and ranges:
-            latest = (
-                manifest.where((F.col(BATCH) < batch_id) & F.col("_range").isin(ranges))
-                .groupBy("_range").agg(F.max(BATCH).alias("b")).collect()
-            )
-            paths = [f"{out}/state/{BATCH}={r['b']}/_range={r['_range']}" for r in latest]
-        old = spark.read.schema(vschema).parquet(*paths) if paths else spark.createDataFrame([], vschema)
-        new_state = latest_per_row(old.unionByName(cand.drop("_range"))).withColumn("_range", range_of)
-        new_state.write.mode("overwrite").partitionBy("_range").parquet(f"{out}/state/{BATCH}={batch_id}")
-        _write_batch(spark.createDataFrame([(r,) for r in ranges], "_range long"), f"{out}/manifest", batch_id)
-
-        p = old.select("row_id", *[F.col(c).alias(f"p_{c}") for c in vschema.fieldNames() if c != "row_id"])
-        j = cand.join(p, "row_id", "left")
-        wins = j.where(F.col("p_exported_at").isNull() | (F.col("exported_at") > F.col("p_exported_at")))
-        plus = wins.select("sales_month", "order_key", F.lit(1).alias("lines"), F.col("sales").alias("revenue"))
-        minus = wins.where(F.col("p_exported_at").isNotNull()).select(
-            F.col("p_sales_month").alias("sales_month"), F.col("p_order_key").alias("order_key"),
-            F.lit(-1).alias("lines"), (-F.col("p_sales")).alias("revenue"),
-        )
-        delta = plus.unionByName(minus).groupBy("sales_month", "order_key").agg(
-            F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
-        )
-        delta.write.mode("overwrite").partitionBy("sales_month").parquet(f"{out}/deltas/{BATCH}={batch_id}")
-        cand.unpersist()
-        months = [r["sales_month"] for r in
-                  spark.read.parquet(f"{out}/deltas/{BATCH}={batch_id}").select("sales_month").distinct().collect()]
-        if not months:
-            return
-        # month is a partition column of the deltas, so only the touched months are read
-        touched = spark.read.parquet(f"{out}/deltas").where(F.col("sales_month").isin(months))
-        monthly_from_deltas(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("sales_month").parquet(f"{out}/monthly")
-
-    run_to_end(stream, f"{out}/_checkpoint", handle)
-    try:
-        monthly = spark.read.parquet(f"{out}/monthly")
-    except AnalysisException:
-        return spark.createDataFrame([], "sales_month date, revenue decimal(38,2), lines bigint, orders bigint")
-    return monthly.where(F.col("lines") > 0).select("sales_month", "revenue", "lines", "orders")
+        new = batch.groupBy("month", "order_key").agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"))
+        new.select(F.date_from_unix_date("month").alias("sales_month"), "order_key", "lines",
+                   (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(38,2)").alias("revenue")) \
+            .write.mode("overwrite").partitionBy("sales_month").parquet(f"{out}/deltas/{BATCH}={batch_id}")
+        deltas = spark.read.schema(_DELTAS).parquet(f"{out}/deltas")
+        months = [r["sales_month"] for r in deltas.where(F.col(BATCH) == batch_id).select("sales_month").distinct().collect()]
+        if months:  # month is a partition column of the deltas, so only the touched months are read
+            touched = monthly_from_deltas(deltas.where(F.col("sales_month").isin(months)))
+            touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sales_month").parquet(f"{out}/monthly")
+
+    run_to_end(changes, f"{out}/_checkpoint", handle)
+    monthly = "sales_month date, revenue decimal(38,2), lines bigint, orders bigint"
+    if not matching_paths(spark, f"{out}/monthly"):
+        return spark.createDataFrame([], monthly)
+    return spark.read.schema(monthly).parquet(f"{out}/monthly").where("lines > 0").select("sales_month", "revenue", "lines", "orders")

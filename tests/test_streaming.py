@@ -86,14 +86,14 @@ def batch_monthly(raw):
         F.count_distinct("o").alias("orders"))
 
 
-@pytest.mark.parametrize("width", [S.STATE_RANGE, 500])
-def test_monthly_revenue_stream_equals_batch(spark, raw, tmp_path, width):
+@pytest.mark.parametrize("ids", [S.IDS_PER_STATE, 7])
+def test_monthly_revenue_stream_equals_batch(spark, raw, tmp_path, monkeypatch, ids):
+    monkeypatch.setattr(S, "IDS_PER_STATE", ids)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(raw, landing, [1, 2, 3])
-    S.stream_monthly_revenue(spark, landing, out, pattern="export_*.parquet", max_files_per_trigger=1, range_width=width)
+    S.stream_monthly_revenue(spark, landing, out, pattern="export_*.parquet", max_files_per_trigger=1)
     land(raw, landing, [4, 5])
-    got = S.stream_monthly_revenue(spark, landing, out, pattern="export_*.parquet", max_files_per_trigger=1,
-                                   range_width=width)
+    got = S.stream_monthly_revenue(spark, landing, out, pattern="export_*.parquet", max_files_per_trigger=1)
     assert multiset(got) == multiset(batch_monthly(raw))
 
 
