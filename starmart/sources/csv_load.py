@@ -32,9 +32,14 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read delimited files with one header row, every declared column as text."""
-    return spark.read.options(**CSV_OPTIONS).schema(text_schema(schema)).csv(path)
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
+    """Read delimited files with one header row, every declared column as text.
+
+    With ``line_breaks``, quoted fields may contain line breaks; each file is then read by a single task.
+    Otherwise every line is a row, and large files are split over many tasks.
+    """
+    options = CSV_OPTIONS | {"multiLine": str(line_breaks).lower()}
+    return spark.read.options(**options).schema(text_schema(schema)).csv(path)
 
 
 def typed_value(text: Column, dtype: T.DataType) -> Column:
@@ -81,19 +86,19 @@ def enforce_schema(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Dat
     return good, rejected
 
 
-def load_csv_star(spark: SparkSession, csv_root: str, target: str) -> DataFrame:
+def load_csv_star(spark: SparkSession, csv_root: str, target: str, line_breaks: bool = False) -> DataFrame:
     """Load ``<csv_root>/<table>`` for the five star tables, dimensions first and the fact last.
 
     Typed rows are written as Parquet under ``target`` (the fact partitioned
     by order date and clustered by customer and product); rejected rows,
-    with their text and reason, go to ``target/rejects/<table>``.  Returns
-    rows read, loaded and rejected per table.
+    with their text and reason, go to ``target/rejects/<table>``.  ``line_breaks``
+    says whether fields may contain them.  Returns rows read, loaded and rejected per table.
     """
     from starmart.sources.warehouse import LoadError, write_table
 
     counts = []
     for name, schema in STAR_TABLES.items():
-        raw = read_csv_text(spark, f"{csv_root}/{name}", schema)
+        raw = read_csv_text(spark, f"{csv_root}/{name}", schema, line_breaks)
         good, rejected = enforce_schema(raw, schema)
         try:
             write_table(good, f"{target}/{name}", name)

@@ -55,3 +55,10 @@ def test_csv_star_round_trip_keeps_every_row(spark, data_dir, tmp_path):
         assert counts[name].rows_read == original.count()
         assert loaded.exceptAll(original).count() == 0
         assert counts[name].rows_loaded + counts[name].rows_rejected == counts[name].rows_read
+
+
+def test_line_breaks_inside_fields_are_read_on_request(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text('key,amount,day,n,flag,code\na,1,,,,"two\nlines"\n')
+    assert [r.code for r in read_csv_text(spark, str(path), SCHEMA, line_breaks=True).collect()] == ["two\nlines"]
+    assert read_csv_text(spark, str(path), SCHEMA).count() == 2
