@@ -140,6 +140,46 @@ def test_shared_passage_stays_once(spark, docs):
     assert passages.drop_repeats(docs.limit(0)).count() == 0
 
 
+def longest_repeats(docs, n):
+    """All places of each document that lie in n words which also stand in an earlier document: compares every window."""
+    seen, found = set(), {}
+    for i, words in docs:
+        windows = [tuple(words[j: j + n]) for j in range(len(words) - n + 1)]
+        found[i] = {j + k for j, x in enumerate(windows) if x in seen for k in range(n)}
+        seen |= set(windows)
+    return found
+
+
+def test_repeated_passages_against_all_windows(spark):
+    # 100 passages of 30 words stand in two documents each, at other places; 100 lines of 8 words do too
+    rows = []
+    for i in range(100):
+        passage, line = prose(30, 1000 + i), prose(8, 2000 + i)
+        rows += [(2 * i, f"{prose(40, 3000 + i)} {passage} {prose(25 + i, 4000 + i)} {line} {prose(20, 5000 + i)}"),
+                 (2 * i + 1, f"{prose(50 + i, 6000 + i)} {line} {prose(35, 7000 + i)} {passage} {prose(30, 8000 + i)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    after = {r.doc_id: r.text for r in passages.drop_repeats(docs).collect()}
+    expected = longest_repeats([(i, t.split()) for i, t in rows], 30)
+    cut = 0
+    for i, text in rows:
+        lost = len(text.split()) - len(after[i].split())
+        assert lost <= len(expected[i])  # nothing but repeats goes
+        cut += lost >= passages.MIN_WORDS - 1
+    assert sum(len(x) >= 30 for x in expected.values()) == 100  # a word beside a passage may repeat too
+    assert cut >= 93
+
+
+def test_repeated_passages_without_spaces(spark):
+    rng = random.Random(5)
+    han, thai = (lambda n: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n))), (lambda n: "".join(chr(rng.randint(0xE01, 0xE2E)) for _ in range(n)))
+    whole, shared, own = han(3000), thai(120), [thai(200) for _ in range(4)]
+    texts = [whole, whole, own[0] + shared + own[1], own[2] + shared + own[3], han(20), "caf\u00e9 \u2014 don\u2019t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    after = [r.text for r in passages.drop_repeats(docs).orderBy("doc_id").collect()]
+    assert after[0] == whole and after[1] == "" and after[2] == texts[2] and after[4:] == texts[4:]
+    assert 60 <= len(texts[3]) - len(after[3]) <= 120 and after[3].startswith(own[2]) and after[3].endswith(own[3])
+
+
 def test_shortage_goes_to_siblings_first():
     available = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     got = mixing.leaf_budgets(available, {("a",): 1.0, ("b",): 1.0}, 400, 1)
