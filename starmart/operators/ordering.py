@@ -11,9 +11,8 @@ operators compute the same results from one global sort:
 3. Per-partition row counts (one row per partition) give prefix offsets,
    joined back by broadcast: that table's size is bounded by the partition
    count, not by the data.
-4. Group starts come from one row per group and partition and are joined back on
-   both, so a group that holds most rows stays spread over its partitions.  Tie
-   starts are ordinary aggregations joined back on their keys.
+4. Group and tie starts come from one row per group or value and partition and are
+   joined back on both, so one that holds most rows stays spread over its partitions.
 """
 
 from __future__ import annotations
@@ -23,11 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import HEAVY_ROWS, HEAVY_SHARE, join_uneven
 from starmart.session import cut_lineage
 
 POS = "_pos"
-#: Parts into which the rows that share a value are dealt when they look up that value's count.
-SALTS = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,12 +46,14 @@ def with_positions(
     group: Sequence[str] = (),
     *,
     with_group_size: bool = False,
+    with_part: bool = False,
 ) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row in ``order`` within its ``group``.
 
     ``order`` must end with a tie-breaker that makes it total if positions are
     to be reproducible.  With ``with_group_size`` the column ``_n`` holds the
-    number of rows in the row's group.
+    number of rows in the row's group.  With ``with_part`` the column ``_part`` holds the
+    partition of the sorted rows.
     """
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
     tagged = df.orderBy(*sort_cols).select(
@@ -81,8 +81,8 @@ def with_positions(
         out = out.drop("_start")
     else:
         out = out.withColumn("_n", F.col("_all"))
-    out = out.drop("_part", "_mid", "_off", "_all")
-    return out if with_group_size else out.drop("_n")
+    out = out.drop("_mid", "_off", "_all")
+    return out.drop(*([] if with_group_size else ["_n"]), *([] if with_part else ["_part"]))
 
 
 def rank(
@@ -101,10 +101,11 @@ def rank(
     """
     v = F.col(value)
     key = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    positioned = with_positions(df, [key] + [F.col(t).asc_nulls_first() for t in tie_breaker], group)
-    tie_cols = list(group) + [value]
-    ties = positioned.groupBy(*tie_cols).agg(F.min(POS).alias(name))
-    return join_null_safe(positioned, ties, tie_cols).drop(POS)
+    positioned = with_positions(df, [key] + [F.col(t).asc_nulls_first() for t in tie_breaker], group, with_part=True)
+    here = [*group, value, "_part"]
+    runs = positioned.groupBy(*here).agg(F.min(POS).alias("_first"))
+    ties = runs.select(*here, F.min("_first").over(Window.partitionBy(*group, value)).alias(name))
+    return join_null_safe(positioned, ties, here).drop(POS, "_part")
 
 
 def ntile(
@@ -186,14 +187,17 @@ def count_strictly_before(df: DataFrame, value: str, *, descending: bool = False
 
     Rows are first counted per distinct value (combined map-side), the
     running count runs over the distinct values only, and the result is
-    joined back on the value.  Each value's count stands in ``SALTS`` copies, over
-    which the rows with that value are dealt.  Null values sort last.
+    joined back on the value.  Rows that share a very common value, or have none, stay
+    where they are.  Null values sort last.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     v = F.col(value)
     key = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    cum = running_total(hist, "_cnt", [key], name="_cum").select(
-        value, (F.col("_cum") - F.col("_cnt")).alias(name), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
-    )
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int"))
-    return join_null_safe(salted, cum, [value, "_salt"]).drop("_salt")
+    cum = running_total(hist, "_cnt", [key], name="_cum").select(value, (F.col("_cum") - F.col("_cnt")).alias(name), "_cnt")
+    most, rows, known = cum.agg(F.max("_cnt"), F.sum("_cnt"), F.sum(F.when(v.isNotNull(), F.col("_cnt")))).first()
+    least = max(HEAVY_ROWS, (rows or 0) // HEAVY_SHARE)
+    heavy = [] if (most or 0) <= least else [r[0] for r in cum.where(v.isNotNull() & (F.col("_cnt") > least)).select(value).collect()]
+    found = join_uneven(df.where(v.isNotNull()), cum.drop("_cnt").where(v.isNotNull()), value, "inner", heavy)
+    if (known or 0) == (rows or 0):
+        return found.select(*df.columns, name)
+    return found.select(*df.columns, name).unionByName(df.where(v.isNull()).withColumn(name, F.lit(known or 0).cast("long")))

@@ -238,15 +238,28 @@ def daily_revenue_anomalies(fact: DataFrame, dates: DataFrame, days: int = 28, z
 def geography_drilldown(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue and orders at every prefix of market > country > region > state > city.
 
-    One ROLLUP pass; ``grouping_id`` tells a subtotal's null from a stored null.
+    Revenue rolls up from one total per location.  Each order brings the places that it was
+    shipped to, and counts once at each prefix of these, so no order is shuffled more than
+    once.  ``_gid`` tells a subtotal's null from a stored null.
     """
-    per = fact.where(F.col("location_key").isNotNull()).groupBy("location_key", "order_id").agg(
-        F.sum("sales_amount").alias("_rev")
-    )
-    j = per.join(locations.select("location_key", *GEO_LEVELS), "location_key")
-    g = j.rollup(*GEO_LEVELS).agg(
-        F.grouping_id().alias("_gid"), M.total("_rev").alias("revenue"), F.count_distinct("order_id").alias("orders")
-    )
+    places = locations.select("location_key", *GEO_LEVELS)
+    lines = fact.where(F.col("location_key").isNotNull())
+    totals = lines.groupBy("location_key").agg(F.sum("sales_amount").alias("_rev")).join(places, "location_key")
+    revenue = totals.rollup(*GEO_LEVELS).agg(F.grouping_id().cast("long").alias("_gid"), M.total("_rev").alias("revenue"))
+
+    def prefixes(place) -> F.Column:
+        n = len(GEO_LEVELS)
+        return F.array(*[
+            F.struct(F.lit(2 ** (n - k) - 1).cast("long").alias("_gid"),
+                     *[(place[c] if i < k else F.lit(None).cast("string")).alias(c) for i, c in enumerate(GEO_LEVELS)])
+            for k in range(n + 1)])
+
+    shipped = lines.where(F.col("order_id").isNotNull()).select("location_key", "order_id").distinct().join(places, "location_key")
+    per_order = shipped.groupBy("order_id").agg(F.collect_set(F.struct(*GEO_LEVELS)).alias("_places"))
+    reached = per_order.select(F.explode(F.array_distinct(F.flatten(F.transform("_places", prefixes)))).alias("_p")).select("_p.*")
+    orders = reached.groupBy("_gid", *GEO_LEVELS).agg(F.count(F.lit(1)).alias("orders"))
+    g = revenue.unionByName(orders, allowMissingColumns=True).groupBy("_gid", *GEO_LEVELS).agg(
+        F.max("revenue").alias("revenue"), F.coalesce(F.max("orders"), F.lit(0)).cast("long").alias("orders"))
     level = F.col("_gid")
     name = F.when(level == 0, "city").when(level == 1, "state").when(level == 3, "region") \
         .when(level == 7, "country").when(level == 15, "market").otherwise("total")

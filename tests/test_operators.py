@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import ordering
 from starmart.operators.ordering import (
     count_strictly_before, nearest_rank_percentiles, ntile, rank, running_total, with_positions,
 )
@@ -82,3 +83,16 @@ def test_nearest_rank_percentiles_brute_force(values):
             want = next(v for v in vs if sum(1 for x in vs if x <= v) * 100 >= p * len(vs))
             assert getattr(got[g], name) == want
         assert got[g]["count"] == len(vs)
+
+
+def test_common_values_are_joined_apart(spark, monkeypatch):
+    # two thirds of the rows share one value, some have none
+    monkeypatch.setattr(ordering, "HEAVY_ROWS", 50)
+    monkeypatch.setattr(ordering, "HEAVY_SHARE", 4)
+    df = spark.range(300).select(F.col("id").alias("key"), F.when(F.col("id") % 3 > 0, 7).when(F.col("id") % 30 > 0, F.col("id")).alias("v"))
+    w = Window.orderBy(F.col("v").asc_nulls_last())
+    want = {(r["key"], r["n"]) for r in df.select("key", (F.rank().over(w) - 1).alias("n")).collect()}
+    counted = count_strictly_before(df, "v", name="n")
+    assert {(r["key"], r["n"]) for r in counted.collect()} == want and counted.columns == ["key", "v", "n"]
+    ranked = rank(df, "v", descending=False, tie_breaker=["key"], name="n")
+    assert {(r["key"], r["n"] - 1) for r in ranked.collect()} == want
