@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import itemsets
 from starmart.plans import (
-    approx, cleaning, customers, drivers, kpis, models, products, quality, reports, restatements, star_build,
+    approx, cleaning, cube, customers, drivers, kpis, models, products, publishing, quality, recommendations, reports, restatements,
+    star_append, star_build,
 )
 from starmart.session import run_folder
 from starmart.sources import export, merge, warehouse
@@ -524,3 +525,26 @@ def margin_change_drivers(spark: SparkSession, root: str) -> DataFrame:
 def clean_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write a star that passes every check under ``target``; return each fact row with what became of it."""
     return cleaning.clean_star(spark, read_star(spark, root), target or run_folder(spark, "clean_star"))
+
+
+def publish_trusted_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Clean the star, check it, and publish the three dashboard reports under ``target``, all or none."""
+    return publishing.publish_trusted_reports(spark, read_star(spark, root), target or run_folder(spark, "trusted_reports"))
+
+
+def append_export_to_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the export's new lines, and the dimension rows that they lack, to the star; the additions lie under ``target``."""
+    return star_append.append_export(spark, _export(spark, root), read_star(spark, root), target or run_folder(spark, "star_additions"))
+
+
+def report_cube(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write revenue, profit, orders and customers for every combination of report filters, as a table for BI tools."""
+    return cube.write_report_cube(spark, read_star(spark, root), target or run_folder(spark, "report_cube"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.product_recommendations(_fact(spark, root))
+
+
+def shipping_promise_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return products.shipping_promise_breaches(_fact(spark, root), read_table(spark, root, "ship_modes"))

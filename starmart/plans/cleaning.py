@@ -69,6 +69,12 @@ def one_per_key(dimension: DataFrame, key: str) -> DataFrame:
         *[F.col(c) if c == key else F.col(f"_r.{c}").alias(c) for c in dimension.columns])
 
 
+def written_star(spark: SparkSession, target: str) -> Star:
+    """The star that ``clean_star`` wrote under ``target``."""
+    read = lambda name: spark.read.parquet(f"{target}/{name}")
+    return Star(read_fact(spark, f"{target}/fact_sales"), *map(read, ("dim_customers", "dim_products", "dim_locations", "dim_date")))
+
+
 def clean_star(spark: SparkSession, star: Star, target: str) -> DataFrame:
     """Write a star without faults under ``target``, and return every fact row with its outcome.
 
@@ -82,7 +88,5 @@ def clean_star(spark: SparkSession, star: Star, target: str) -> DataFrame:
             write_table(one_per_key(table, PRIMARY_KEYS[name]), f"{target}/{name}", name)
     write_table(outcomes.where("outcome = 'kept'").drop("outcome"), f"{target}/fact_sales", "fact_sales")
     outcomes.where("outcome != 'kept'").write.mode("overwrite").parquet(f"{target}/quarantine")
-    read = lambda name: spark.read.parquet(f"{target}/{name}")
-    written = Star(read_fact(spark, f"{target}/fact_sales"), *map(read, ("dim_customers", "dim_products", "dim_locations", "dim_date")))
-    require_passed(validate(written))
+    require_passed(validate(written_star(spark, target)))
     return outcomes

@@ -162,6 +162,28 @@ def ship_lead_time(fact: DataFrame) -> DataFrame:
     )
 
 
+def shipping_promise_breaches(fact: DataFrame, ship_modes: DataFrame) -> DataFrame:
+    """Per ship mode and order month, the lines shipped later than the mode promises, and by how many days on average.
+
+    Modes compare trimmed and ignoring case; a mode listed twice has its smaller promise.  Lines are counted by lead
+    time before they meet the promises, so only a few rows are shuffled.
+    """
+    mode = F.lower(utrim("ship_mode")).alias("ship_mode")
+    promises = ship_modes.groupBy(mode).agg(F.min("promised_days").alias("promised_days")).where("promised_days IS NOT NULL")
+    leads = fact.where("order_date IS NOT NULL AND ship_date IS NOT NULL").groupBy(
+        mode, F.trunc("order_date", "month").alias("order_month"), F.datediff("ship_date", "order_date").alias("_lead")
+    ).agg(F.count("*").alias("_lines"))
+    over = F.col("_lead") - F.col("promised_days")
+    g = leads.join(promises, "ship_mode").groupBy("ship_mode", "order_month", "promised_days").agg(
+        F.sum("_lines").alias("shipped_lines"),
+        F.sum(F.when(over > 0, F.col("_lines")).otherwise(0)).alias("late_lines"),
+        F.sum(F.when(over > 0, over * F.col("_lines"))).alias("_days_late"),
+    )
+    return g.select("ship_mode", "order_month", "promised_days", "shipped_lines", "late_lines",
+                    M.percent("late_lines", "shipped_lines").alias("late_pct"),
+                    M.round2(M.ratio("_days_late", "late_lines")).alias("avg_days_late"))
+
+
 def _daily(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
         F.sum("sales_amount").alias("_rev"), F.sum("profit_amount").alias("_profit"), F.count(F.lit(1)).alias("_lines")

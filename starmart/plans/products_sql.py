@@ -188,3 +188,18 @@ SELECT sales_month, category, lines, return_lines, {pct('return_lines', 'lines')
        gross_sales, returned_amount, {pct('returned_amount', 'gross_sales')} AS returned_amount_pct
 FROM g
 """
+
+SHIPPING_PROMISE_BREACHES_SQL = """
+WITH promise AS (
+    SELECT lower(trim(ship_mode)) AS ship_mode, min(promised_days) AS promised_days FROM ship_modes GROUP BY 1
+), lines AS (
+    SELECT ship_mode, CAST(date_trunc('month', order_date) AS DATE) AS order_month, promised_days,
+           (ship_date - order_date) - promised_days AS over
+    FROM (SELECT lower(trim(ship_mode)) AS ship_mode, order_date, ship_date FROM fact_sales) JOIN promise USING (ship_mode)
+    WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND promised_days IS NOT NULL
+)
+SELECT ship_mode, order_month, promised_days, count(*) AS shipped_lines, count(*) FILTER (WHERE over > 0) AS late_lines,
+       round(CAST(100 * count(*) FILTER (WHERE over > 0) AS DOUBLE) / count(*), 2) AS late_pct,
+       round(CAST(sum(over) FILTER (WHERE over > 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE over > 0), 0), 2) AS avg_days_late
+FROM lines GROUP BY ship_mode, order_month, promised_days
+"""
