@@ -1,7 +1,7 @@
 """Quality rules for documents, as a cascade that stops at the first rejection.
 
 Rules differ in what they cost and in how much they reject.  Both are measured
-on a sample, and the rules then run in descending order of rejections per second:
+on a sample, and the rules then run in descending order of rejections per cost:
 most bad documents meet a cheap rule first and never reach the dear ones.  The
 order changes the speed, never the verdict.  Everything runs as built-in Spark
 functions inside the JVM.
@@ -24,6 +24,9 @@ _SPACES = r"[\x20\x09-\x0D]+"
 #: Documents in the sample on which rules are timed and counted, on average.
 SAMPLE_ROWS = 2000
 
+#: How often a timed job applies a rule to each document of the sample, so that the rule outweighs the job's start.
+TIMED_RUNS = 8
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over a value that is computed once, however often the body names it."""
@@ -118,15 +121,29 @@ def default_rules(text_col: str = "text") -> list[Rule]:
     ]
 
 
-def ordered_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """``rules`` by rejections per second on ``sample``, the best first."""
+def ordered_rules(sample: DataFrame, rules: list[Rule], text_col: str = "text") -> list[Rule]:
+    """``rules`` by rejections per cost on ``sample``, the best first.
+
+    Every rule runs over the sample many times in one job.  What a job takes that only looks at the texts is no cost
+    of the rule, so it is taken off.  Rules that hardly take longer than that cost the same: then rejections decide, and equals
+    keep their order.
+    """
+    repeated = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(TIMED_RUNS))))
+
+    def run(rejects: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(2):  # the first run also compiles the rule
+            query = repeated.agg(F.count_if(rejects))  # a new query each time: one that has run keeps its result
+            began = time.perf_counter()
+            found = query.collect()[0][0]
+            times.append(time.perf_counter() - began)
+        return min(times), found
+
+    idle, _ = run(F.octet_length(text_col) < 0)
     gain = {}
     for rule in rules:
-        query = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("double")))
-        query.collect()  # compiles the rule, so that the second run shows its own cost
-        began = time.perf_counter()
-        rejected = query.collect()[0][0] or 0.0
-        gain[rule.name] = rejected / max(time.perf_counter() - began, 1e-6)
+        seconds, rejected = run(rule.rejects)
+        gain[rule.name] = rejected / max(seconds - idle, idle)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
@@ -140,7 +157,7 @@ def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = No
     rules = default_rules(text_col) if rules is None else rules
     total = docs.count()
     sample = docs.select(text_col).sample(min(1.0, sample_rows / max(total, 1)), seed=7).repartition(4)
-    ordered = ordered_rules(staged(measured(sample, text_col), "quality_sample"), rules)
+    ordered = ordered_rules(staged(measured(sample, text_col), "quality_sample"), rules, text_col)
     kept = F.when(F.col("base_failed"), F.lit(False))
     for rule in ordered:
         kept = kept.when(rule.rejects, F.lit(False))
