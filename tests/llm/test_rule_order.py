@@ -10,7 +10,8 @@ def test_of_equal_rejections_the_cheaper_rule_runs_first(spark, tmp_path):
     texts.write.parquet(str(tmp_path / "texts"))
     sample = spark.read.parquet(str(tmp_path / "texts"))
     half = F.col("id") % 2 == 0
-    dear = Rule("dear", half & (F.char_length(F.regexp_replace("text", r"\P{Lu}+", "")) > 0))
+    letters = [F.char_length(F.regexp_replace("text", rf"[^\p{{L}}{digit}]+", "")) for digit in range(8)]  # eight passes over each text
+    dear = Rule("dear", (sum(letters) > 0) & half)
     rare = Rule("rare", F.col("id") == 0)
     for _ in range(3):
         assert [r.name for r in ordered_rules(sample, [rare, dear, Rule("cheap", half)])] == ["cheap", "dear", "rare"]
