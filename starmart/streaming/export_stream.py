@@ -46,15 +46,16 @@ def read_export_stream(spark: SparkSession, source: str, pattern: str = "*.parqu
                        max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Export files under ``source`` whose names match ``pattern``, as a stream.
 
+    A folder whose name matches stands for the files in it, as tables are stored either way.
     ``fmt`` is "parquet" or "csv"; CSV files have one header row and the export's columns in order.
     A CSV file is read by one task, as only a full read tells line breaks inside fields from the ends of rows.
     """
-    reader = spark.readStream.schema(_nullable(ORDER_EXPORT)).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(_nullable(ORDER_EXPORT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    return reader.format(fmt).load(source)
+    return reader.format(fmt).load(f"{source.rstrip('/')}/{pattern}")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -239,8 +240,11 @@ def stream_file_quality(spark: SparkSession, source: str, out: str, *, pattern:
         _write_batch(file_quality(rows, seen), f"{out}/quality", batch_id)
 
     run_to_end(stream, f"{out}/_checkpoint", handle)
-    stats = spark.read.parquet(f"{out}/quality")
     cols = ["total_rows", "rejected_rows", "repeated_rows", "corrections"]
+    schema = T.StructType([T.StructField("source_file", T.StringType()), *[T.StructField(c, T.LongType()) for c in cols]])
+    stats = _read_batches(spark, f"{out}/quality", schema)
+    if stats is None:
+        return spark.createDataFrame([], schema)
     latest = stats.groupBy("source_file").agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_s"))
     return latest.select("source_file", *[F.col(f"_s.{c}").alias(c) for c in cols])
 

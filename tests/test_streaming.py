@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.functions.text import clean, parse_date, parse_money
 from starmart.sources import export
 from starmart.streaming import export_stream as S
@@ -148,6 +149,21 @@ def test_file_quality_stream_equals_batch(spark, raw, tmp_path):
     assert multiset(got) == multiset(want.select(*got.columns))
 
 
+def test_streams_read_an_export_stored_as_a_folder(spark, raw, tmp_path):
+    root = str(tmp_path / "tables")
+    raw.repartition(3).write.parquet(f"{root}/order_export.parquet")
+    got = jobs.stream_file_quality(spark, root, str(tmp_path / "quality"))
+    want = S.file_quality(raw, raw.select("row_id", "exported_at"))
+    assert multiset(got) == multiset(want.select(*got.columns))
+    assert multiset(jobs.stream_dedup_export(spark, root, str(tmp_path / "dedup"))) == multiset(raw.distinct())
+
+
+def test_file_quality_of_no_files_is_empty(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    got = S.stream_file_quality(spark, str(tmp_path / "landing"), str(tmp_path / "out"), pattern="export_*.parquet")
+    assert got.count() == 0
+
+
 def test_late_rows_routed_to_side_output(spark, raw, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(raw, landing, [1, 2, 3, 4, 5])
