@@ -10,11 +10,10 @@ so that the most similar documents of a crowded key stand next to each other.
 Each is compared with the ``NEIGHBOURS`` before it, which covers all pairs of any
 smaller key; crowded keys cost no more per document than others.
 
-Pairs that stand far apart in a crowded key are found by their rare shingles.  Thousands
-of documents may share a template, but two that are more alike than the template makes them share
-further shingles, which few others have.  If two sets overlap by 80 %, then any fifth
-of the one, and the same shingles' counterpart in the other, meet in some shingle; so the rarest
-fifth of each document is enough.  Candidates are confirmed on their full shingle sets.
+All documents of crowded keys are then compared in a way that misses no pair, however many share a shingle.
+If two sets overlap by 80 %, then the rarest fifth of the one and the rarest fifth of the other meet in some
+shingle, so only these are joined.  Documents that are known to be connected need no further
+pairs, which leaves little of a large group of copies.  Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,8 +35,8 @@ from starmart.session import staged
 #: Bands in each collection, and hashes in each band.  A pair with similarity 0.8 misses all tables once in 2,000.
 BANDS, BAND_HASHES = 8, 2
 NEIGHBOURS = 16
-#: A shingle is rare if at most so many documents of crowded keys have it.
-RARE = 64
+#: Documents that share a shingle are compared in blocks of about so many, each by a task of its own.
+BLOCK = 1000
 _HASHES = 2 * BANDS * BAND_HASHES
 _FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Of the 32 sketch digits, so many must agree in a candidate pair; at similarity 0.8 fewer agree once in 10,000.
@@ -122,10 +121,10 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
     return rows.mapInPandas(pairs, "a long, b long, agree long").distinct()
 
 
-def _sharing_rare_shingles(crowded: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Pairs a < b of different parts that share one of the rarest shingles of each and have similar sketches.
+def _between_parts(crowded: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """All pairs a < b of different parts that may overlap by ``percent`` of their union.
 
-    ``crowded`` has id, text, part, sketch_1 and sketch_2; documents of one part are known to be connected.
+    ``crowded`` has id, text, part and n_shingles; documents of one part are known to be connected.
     """
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,25 +134,27 @@ def _sharing_rare_shingles(crowded: DataFrame, n_words: int, percent: int) -> Da
             yield pd.DataFrame({"shingle": np.concatenate(sets), "id": batch["id"].to_numpy()[rows], "part": batch["part"].to_numpy()[rows]})
 
     rows = staged(crowded.select("id", "text", "part").mapInPandas(shingles, "shingle long, id long, part long"), "crowded_shingles")
-    rare = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-            .where((F.col("n") <= RARE) & (F.col("low") != F.col("high"))).select("shingle", "n"))
-    size = crowded.select("id", "n_shingles", "sketch_1", "sketch_2")
-    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1  # so many of each set's shingles must meet
-    keys = (rows.join(rare, "shingle").groupBy("id", "part").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
-            .join(size, "id").select("id", "part", "n_shingles", "sketch_1", "sketch_2",
-                                     F.explode(F.slice("own", F.lit(1), first.cast("int"))["shingle"]).alias("shingle")))
-    keys = staged(keys, "rare_shingles")
-    a, b = (keys.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in keys.columns if c != "shingle"]) for x in "ab")
-
-    def differ(sketch: str) -> Column:
-        x = F.col(f"{sketch}_a").bitwiseXOR(F.col(f"{sketch}_b"))
-        x = x.bitwiseOR(F.shiftright(x, 2))
-        return F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(int(_LOW_BITS))))
-
-    alike = (differ("sketch_1") + differ("sketch_2") <= 32 - _AGREE) & (
-        100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    return (a.join(b, "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & alike)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    # what documents of different parts have in common lies among the shingles that occur in several parts
+    common = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("low != high").select("shingle", "n"))
+    least = F.ceil(F.col("n_shingles") * percent / 100)  # so many of a set's shingles must be in its partner
+    keys = (rows.join(common, "shingle").groupBy("id", "part").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
+            .join(crowded.select("id", "n_shingles"), "id").where(F.size("own") >= least)
+            .select("id", "part", "n_shingles", F.explode(F.slice("own", F.lit(1), (F.size("own") - least + 1).cast("int"))["shingle"]).alias("shingle")))
+    keys = staged(keys, "rarest_shingles")
+
+    # per shingle, the largest part is only compared with the others, never with itself
+    holders = (keys.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    keys = keys.join(holders, "shingle")
+    a, b = (keys.select("shingle", "blocks", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n_shingles")]) for x in "ab")
+    a = a.where("part_a != largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks", "largest")
+    b = b.withColumn("block", F.pmod(F.xxhash64("id_b"), "blocks").cast("int")).drop("blocks")
+    once = (F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b"))
+    near = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    return (a.join(b, ["shingle", "block"]).where((F.col("part_a") != F.col("part_b")) & once & near)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def _similar(a: Column, b: Column, n_words: int, percent: int) -> Column:
@@ -208,12 +209,12 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     part = components(links)
     a, b = (part.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}")) for x in "ab")
     own = part.select(F.col("node").alias("id"), "component")
-    far = (partners.join(crowded.hint("merge"), "id").join(first.drop("digest", "bands").hint("merge"), "id").join(own, "id", "left")
+    far = (partners.join(crowded.hint("merge"), "id").join(first.select("id", "n_shingles").hint("merge"), "id").join(own, "id", "left")
            .withColumn("part", F.coalesce("component", "id")))
     across = (pairs.join(a, "a", "left").join(b, "b", "left")
               .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
               .join(closest, ["a", "b"], "left_anti"))
-    across = staged(across.unionByName(_sharing_rare_shingles(far, n_words, percent)).distinct(), "minhash_across")
+    across = staged(across.unionByName(_between_parts(far, n_words, percent)).distinct(), "minhash_across")
     # rows that share an id but not a set are one document
     same_id = known.join(first.select("digest", F.col("id").alias("a")), "digest").select("a", F.col("id").alias("b"))
     label = components(links.unionByName(confirmed(across)).unionByName(same_id))

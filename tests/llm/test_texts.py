@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -122,6 +123,17 @@ def test_near_copies_equal_brute_force(spark, docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_many_documents_of_one_template(spark, monkeypatch):
+    """Made-up texts: pairs of near copies share only words that over 64 others have, too, and rarely stand side by side."""
+    monkeypatch.setattr(minhash, "NEIGHBOURS", 1)
+    template = [f"t{i}" for i in range(25)]
+    texts = [template + [f"{part}x{i}" for part in both for i in range(10)] + [f"own{k}y{n}y{i}" for i in range(5)]
+             for n, both in enumerate(combinations(range(40), 2)) for k in (0, 1)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, n_words=1).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_rows_stay_once(spark):
     rows = [(1, prose(80, 1)), (1, prose(80, 1)), (2, prose(80, 2)), (None, prose(80, 3)), (None, prose(80, 3))]
     got = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
