@@ -8,9 +8,9 @@ key: ``BANDS ** 2`` tables from ``2 * BANDS`` bands.
 Rows are then sorted by table key and, within a key, by a sketch of the document,
 so that the most similar documents of a crowded key stand next to each other.
 Each is compared with the ``NEIGHBOURS`` before it, which covers all pairs of any
-smaller key; crowded keys cost no more per document than others.
+smaller key.  In a crowded key this only gives each document its closest neighbour.
 
-All documents of crowded keys are then compared in a way that misses no pair, however many share a shingle.
+All documents of crowded keys are then compared with each other, however many share a shingle.
 If two sets overlap by 80 %, then the rarest fifth of the one and the rarest fifth of the other meet in some
 shingle, so only these are joined.  Documents that are known to be connected need no further
 pairs, which leaves little of a large group of copies.  Candidates are confirmed on their full shingle sets.
@@ -76,7 +76,8 @@ def _signatures(docs: DataFrame, n_words: int) -> DataFrame:
 def _candidates(signed: DataFrame, percent: int) -> DataFrame:
     """Pairs a < b that share a table key, stand close together in it and have similar sketches; agree: how similar.
 
-    A document that stands too far from others of a key to be compared with them has a row with a = b.
+    A document that stands too far from others of a key to be compared with them has a row with a = b; all of these
+    have to be compared with each other, so their pairs here are only a first choice.
     """
     t = F.col("table")
     rows = (
@@ -95,6 +96,9 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
             batch = batch if last is None else pd.concat([last, batch], ignore_index=True)
             key, ids, n = (batch[c].to_numpy() for c in ("key", "id", "n"))
             s, t = (batch[c].to_numpy().view(np.uint64) for c in ("s", "t"))
+            far = np.flatnonzero(key[NEIGHBOURS + 1:] == key[: -NEIGHBOURS - 1])
+            apart = np.zeros(len(key), bool)
+            apart[far] = apart[far + NEIGHBOURS + 1] = True
             found = []
             for lag in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
                 at = np.flatnonzero(key[lag:] == key[:-lag])
@@ -107,14 +111,18 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
                     differ = differ + np.bitwise_count((x | (x >> np.uint64(1))) & _LOW_BITS)
                 a, b = n[at].astype(np.int64), n[at + lag].astype(np.int64)
                 good = (32 - differ >= _AGREE) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
-                found.append(np.stack([ids[at[good]], ids[at[good] + lag], 32 - differ[good]]))
+                found.append(np.stack([at[good], at[good] + lag, 32 - differ[good]]))
             if found:
                 a, b, agree = np.concatenate(found, axis=1).astype(np.int64)
+                # all pairs of two documents that stand apart are compared later; here the closest one does for each
+                order = np.lexsort((-agree, b))
+                a, b, agree = a[order], b[order], agree[order]
+                use = ~(apart[a] & apart[b]) | np.append(True, b[1:] != b[:-1])[: len(b)]
+                a, b, agree = ids[a[use]], ids[b[use]], agree[use]
                 new = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "agree": agree})
                 yield new[a != b].drop_duplicates()
-            far = np.flatnonzero(key[NEIGHBOURS + 1:] == key[: -NEIGHBOURS - 1])
             if len(far):
-                crowded = np.unique(np.concatenate([ids[far], ids[far + NEIGHBOURS + 1]]))
+                crowded = np.unique(ids[apart])
                 yield pd.DataFrame({"a": crowded, "b": crowded, "agree": 0})
             last = batch.iloc[-NEIGHBOURS - 1:]
 
@@ -122,9 +130,9 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_parts(crowded: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """All pairs a < b of different parts that may overlap by ``percent`` of their union.
+    """All pairs a < b of different parts that share one of the rarest shingles of each and have similar sketches.
 
-    ``crowded`` has id, text, part and n_shingles; documents of one part are known to be connected.
+    ``crowded`` has id, text, part, n_shingles, sketch_1 and sketch_2; documents of one part are known to be connected.
     """
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,8 +147,10 @@ def _between_parts(crowded: DataFrame, n_words: int, percent: int) -> DataFrame:
               .where("low != high").select("shingle", "n"))
     least = F.ceil(F.col("n_shingles") * percent / 100)  # so many of a set's shingles must be in its partner
     keys = (rows.join(common, "shingle").groupBy("id", "part").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("own"))
-            .join(crowded.select("id", "n_shingles"), "id").where(F.size("own") >= least)
-            .select("id", "part", "n_shingles", F.explode(F.slice("own", F.lit(1), (F.size("own") - least + 1).cast("int"))["shingle"]).alias("shingle")))
+            .join(crowded.select("id", "n_shingles", "sketch_1", "sketch_2"), "id").where(F.size("own") >= least)
+            .select("id", "part", "n_shingles", "sketch_1", "sketch_2", F.size("own").alias("common"),
+                    F.posexplode(F.slice("own", F.lit(1), (F.size("own") - least + 1).cast("int"))["shingle"]).alias("place", "shingle"))
+            .withColumn("left", F.col("common") - F.col("place")).drop("common", "place"))
     keys = staged(keys, "rarest_shingles")
 
     # per shingle, the largest part is only compared with the others, never with itself
@@ -148,12 +158,20 @@ def _between_parts(crowded: DataFrame, n_words: int, percent: int) -> DataFrame:
                .agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
     keys = keys.join(holders, "shingle")
-    a, b = (keys.select("shingle", "blocks", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n_shingles")]) for x in "ab")
+    a, b = (keys.select("shingle", "blocks", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n_shingles", "left", "sketch_1", "sketch_2")]) for x in "ab")
     a = a.where("part_a != largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks", "largest")
     b = b.withColumn("block", F.pmod(F.xxhash64("id_b"), "blocks").cast("int")).drop("blocks")
     once = (F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b"))
-    near = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    return (a.join(b, ["shingle", "block"]).where((F.col("part_a") != F.col("part_b")) & once & near)
+
+    def differ(sketch: str) -> Column:
+        x = F.col(f"{sketch}_a").bitwiseXOR(F.col(f"{sketch}_b"))
+        x = x.bitwiseOR(F.shiftright(x, 2))
+        return F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(int(_LOW_BITS))))
+
+    # from the first shingle that two sets share, in order of rarity, each must have enough left for the whole overlap
+    alike = (differ("sketch_1") + differ("sketch_2") <= 32 - _AGREE) & (
+        (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+    return (a.join(b, ["shingle", "block"]).where((F.col("part_a") != F.col("part_b")) & once & alike)
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
@@ -208,16 +226,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     links = staged(confirmed(closest), "minhash_links")
     part = components(links)
     a, b = (part.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}")) for x in "ab")
-    own = part.select(F.col("node").alias("id"), "component")
-    far = (partners.join(crowded.hint("merge"), "id").join(first.select("id", "n_shingles").hint("merge"), "id").join(own, "id", "left")
-           .withColumn("part", F.coalesce("component", "id")))
     across = (pairs.join(a, "a", "left").join(b, "b", "left")
               .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
               .join(closest, ["a", "b"], "left_anti"))
-    across = staged(across.unionByName(_between_parts(far, n_words, percent)).distinct(), "minhash_across")
+    links = links.unionByName(staged(confirmed(staged(across.distinct(), "minhash_across")), "minhash_links"))
+    own = components(links).select(F.col("node").alias("id"), "component")
+    far = (partners.join(crowded.hint("merge"), "id").join(first.drop("digest", "bands").hint("merge"), "id").join(own, "id", "left")
+           .withColumn("part", F.coalesce("component", "id")))
+    rest = staged(_between_parts(far, n_words, percent), "minhash_rest")
     # rows that share an id but not a set are one document
     same_id = known.join(first.select("digest", F.col("id").alias("a")), "digest").select("a", F.col("id").alias("b"))
-    label = components(links.unionByName(confirmed(across)).unionByName(same_id))
+    label = components(links.unionByName(confirmed(rest)).unionByName(same_id))
     return (
         signed.join(label.withColumnRenamed("node", "id"), "id", "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

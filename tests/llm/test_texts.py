@@ -134,6 +134,15 @@ def test_near_copies_are_found_among_many_documents_of_one_template(spark, monke
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_a_large_group_of_near_copies_needs_few_pairs(spark):
+    """Made-up texts that differ in two words: their pairs grow with the number of documents, not with its square."""
+    words = " ".join(f"t{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{words} a{i} b{i}") for i in range(400)], "id long, text string")
+    assert minhash._candidates(minhash._signatures(docs, 1), 80).count() <= 400 * minhash.NEIGHBOURS
+    groups = minhash.near_duplicates(docs, n_words=1, id_col="id")
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_repeated_rows_stay_once(spark):
     rows = [(1, prose(80, 1)), (1, prose(80, 1)), (2, prose(80, 2)), (None, prose(80, 3)), (None, prose(80, 3))]
     got = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
