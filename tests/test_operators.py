@@ -1,13 +1,15 @@
 """The distributed positional operators agree with Spark's single-task windows."""
 
 import random
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators import ordering
+from starmart.operators import itemsets, ordering
 from starmart.operators.ordering import (
     count_strictly_before, nearest_rank_percentiles, ntile, rank, running_total, with_positions,
 )
@@ -96,3 +98,15 @@ def test_common_values_are_joined_apart(spark, monkeypatch):
     assert {(r["key"], r["n"]) for r in counted.collect()} == want and counted.columns == ["key", "v", "n"]
     ranked = rank(df, "v", descending=False, tie_breaker=["key"], name="n")
     assert {(r["key"], r["n"] - 1) for r in ranked.collect()} == want
+
+
+@pytest.mark.parametrize("min_orders", [1, 3, 5])
+def test_large_orders_count_in_product_sets(spark, monkeypatch, min_orders):
+    """Large orders, more of them than are looked up, give the same sets as listing every triple."""
+    monkeypatch.setattr(itemsets, "LARGE_ORDER", 6)
+    rng = random.Random(3)
+    orders = {f"o{i}": set(rng.sample(range(20), 12 if i < 4 else rng.randint(1, 5))) for i in range(80)}
+    fact = spark.createDataFrame([(o, f"p{p:02d}") for o, items in orders.items() for p in items], "order_id string, product_key string")
+    want = Counter(s for items in orders.values() for n in (1, 2, 3) for s in combinations(sorted(f"p{p:02d}" for p in items), n))
+    got = {tuple(r.itemset): r.orders for r in itemsets.frequent_itemsets(fact, min_orders).collect()}
+    assert got == {s: n for s, n in want.items() if n >= min_orders}
