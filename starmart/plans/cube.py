@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL
@@ -50,11 +50,18 @@ def _for_all_subsets(rows: DataFrame) -> DataFrame:
 def _distinct_counts(lines: DataFrame, entity: str, name: str) -> DataFrame:
     """Distinct values of ``entity`` for each combination.
 
-    The collected sets never hold more than the combinations that exist, however many lines an entity has.  They leave all
-    rows of an entity in one partition, so that its repeats are dropped without another shuffle.
+    The collected sets never hold more than the combinations that exist, however many lines an entity has.  Repeats
+    are dropped within each set, so the many rows of all subsets are counted as they arise and never stored.
     """
     places = lines.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.collect_set(F.struct(*FILTERS)).alias("_places"))
-    once = _for_all_subsets(places.select(entity, F.inline("_places"))).distinct()
+
+    def without(chosen: tuple[bool, ...]) -> Column:
+        flags = [F.lit(v).alias(flag) for v, flag in zip(chosen, FILTERS.values())]
+        return F.array_distinct(F.transform("_places", lambda p: F.struct(
+            *flags, *[F.when(F.lit(v), p[c]).alias(c) for v, c in zip(chosen, FILTERS)])))
+
+    subsets = F.array(*[without(chosen) for chosen in product((False, True), repeat=len(FILTERS))])
+    once = places.select(F.explode(subsets).alias("_rows")).select(F.inline("_rows"))
     return once.groupBy(*_KEY).agg(F.count("*").alias(name))
 
 

@@ -49,3 +49,10 @@ def test_recommendations_do_not_depend_on_how_popular_products_are_split(spark,
     monkeypatch.setattr(skew, "HEAVY_ROWS", 1)
     monkeypatch.setattr(skew, "HEAVY_SHARE", 1000)
     assert find() == plain
+
+
+def test_cube_counts_orders_without_storing_all_subsets(spark):
+    """The rows of all subsets are counted as they arise: one aggregation collects each order's, and one counts them."""
+    lines = spark.createDataFrame([], "order_id string, sales_month date, category string, segment string, market string")
+    plan = cube._distinct_counts(lines, "order_id", "orders")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate [") == 2 and "Distinct" not in plan and "Deduplicate" not in plan
