@@ -41,7 +41,7 @@ def classified(star: Star) -> DataFrame:
     """Every fact row, unchanged, with its ``outcome``."""
     columns = FACT_SALES.fieldNames()
     reason = F.when(_any([F.col(c).isNull() for c in REQUIRED]), "missing").when(F.col("sales_amount") < 0, "negative")
-    first = staged(star.fact.select(*columns, reason.alias("outcome")), "fact_reasons")
+    first = star.fact.select(*columns, reason.alias("outcome"))
     rest = _without_parents(first.where("outcome IS NULL").drop("outcome"), star)
     # a row's number tells copies apart; it is written down, so that it never changes
     rest = staged(rest.withColumn("_row", F.monotonically_increasing_id()), "fact_orphans")
