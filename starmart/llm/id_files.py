@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.files import new_name, open_file, open_folder
-from starmart.llm.tokens import token_ids
+from starmart.llm.tokens import packed_end, word_ids
 from starmart.session import run_folder, staged
 
 BLOCK = 128
@@ -146,8 +146,10 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | N
     id stand next to each other, each with its own ids.  An empty table gives no file.
     """
 
+    end = packed_end(end_id)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
+        part, words = TaskContext.get().partitionId(), word_ids(tokenizer)
         writer, n_docs, n_tokens = None, 0, 0
         for batch in batches:
             if writer is None:
@@ -155,8 +157,8 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | N
                 name = new_name("ids", part, ".pfor")
                 out = system.open_output_stream(f"{root}/{name}")
                 writer = IdFileWriter(out)
-            for doc_id, known, ids in zip(batch["id"], batch["known"], batch["ids"]):
-                ids = np.frombuffer(ids, "<u4")
+            for doc_id, known, text in zip(batch["id"], batch["known"], batch["text"]):
+                ids = np.frombuffer(words.encode(text) + end, "<u4")
                 writer.add(int(doc_id) if known else None, ids)
                 n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
         if writer is not None:
@@ -170,7 +172,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | N
         .repartitionByRange("id", "spread")
         .sortWithinPartitions("id", "spread")
         .select(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNotNull().alias("known"),
-                token_ids(F.col("text"), tokenizer, end_id).alias("ids"))
+                F.coalesce("text", F.lit("")).alias("text"))
     )
     files = staged(in_order.mapInPandas(write, "part int, path string, n_docs long, n_tokens long"), "id_files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one small row per file

@@ -57,10 +57,14 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
-        if plain:
-            ids = self._merged(plain[1]) + (self._merged(plain[2]) if plain[2] else b"")
-        else:
+        letters, marks = plain.groups() if plain else ("", "")
+        known_as = letters.lower() if self.drops_space else letters
+        if not plain:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif known_as != word:  # no token crosses from letters to marks, and the word alone is mostly known
+            ids = self[known_as] + (self[marks] if marks else b"")
+        else:
+            ids = self._merged(word)
         if len(self) < WORDS_KEPT:
             mark = hash(word) % _MARKS
             if self.met[mark]:
@@ -70,8 +74,7 @@ class WordIds(dict):
 
     def _merged(self, part: str) -> bytes:
         """Ids of a text that the tokenizer treats as one word, straight from its merge model."""
-        part = part.lower() if self.drops_space else part
-        letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        letters = part.replace(" ", _BYTE_LETTERS[32]) if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return _packed([t.id for t in self.model.tokenize(letters)])
 
     def words(self, text: str) -> list[str]:
@@ -97,13 +100,18 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def packed_end(end_id: int | None) -> bytes:
+    """The id that ends each text, as the ids of words are written; nothing for None."""
+    return b"" if end_id is None else _packed([end_id])
+
+
 def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
     """The ids of a text column as binary, little-endian unsigned 32-bit, with ``end_id`` after each text.
 
     ``tokenizer`` is the path of a tokenizers JSON file that every executor can
     read.  A null text counts as empty.
     """
-    end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
+    end = packed_end(end_id)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

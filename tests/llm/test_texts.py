@@ -43,6 +43,21 @@ def test_ids_equal_those_of_the_tokenizer(spark, docs):
             assert np.frombuffer(row.ids, "<u4").tolist() == [*whole.encode(row.text or "", add_special_tokens=False).ids, 2]
 
 
+def test_a_known_word_is_not_merged_again_with_other_marks_or_case(monkeypatch):
+    words = tokens.WordIds(tokens.tokenizer_file("word_bpe_49k.json"))
+    words.encode("harvester harvester")
+    monkeypatch.setattr(words, "_merged", lambda part: pytest.fail(f"{part} was merged again"))
+    text = "Harvester, HARVESTER; harvester?! Harvester."
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == expected
+
+
+def test_capital_letters_do_not_spell_a_special_token():
+    words = tokens.WordIds(tokens.tokenizer_file("word_bpe_49k.json"))
+    text = "Stop <|ENDOFTEXT|> here"
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_id_files_give_back_every_document_in_order(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     want = sorted(((r.doc_id is not None, r.doc_id or 0), r.ids) for r in
