@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean
-from starmart.operators.skew import join_uneven
+from starmart.operators.skew import heavy_keys, join_uneven
 from starmart.plans.star_build import (
     GEOGRAPHY, build_dim_customers, build_dim_products, calendar_days, conform, customer_key, first_fault, location_key, product_key,
 )
@@ -42,10 +42,10 @@ def extended_star(spark: SparkSession, star: Star, target: str) -> Star:
     return Star(tables["fact_sales"], tables["dim_customers"], tables["dim_products"], tables["dim_locations"], tables["dim_date"])
 
 
-def _with_key(lines: DataFrame, dimension: DataFrame, key: str, natural: Column, column: str) -> DataFrame:
-    """``lines`` with the smallest ``key`` of the dimension rows whose natural key equals ``column``, else null."""
+def _with_key(lines: DataFrame, dimension: DataFrame, key: str, natural: Column, column: str, heavy: list) -> DataFrame:
+    """``lines`` with, for ``column``, the smallest ``key`` of the dimension rows whose natural key equals it, else null."""
     known = dimension.groupBy(natural.alias(column)).agg(F.min(key).alias(key)).where(F.col(column).isNotNull())
-    return join_uneven(lines, known, column)
+    return join_uneven(lines, known, column, heavy=heavy).drop(column)
 
 
 def _missing_places(lines: DataFrame) -> DataFrame:
@@ -70,14 +70,22 @@ def append_export(spark: SparkSession, export: DataFrame, star: Star, target: st
     run_name = run_folder(spark, "rejected").rpartition("/")[2]
     judged.where("reason IS NOT NULL").write.parquet(f"{target}/quarantine/{run_name}")
 
-    rows = typed_export(current_versions(judged.where("reason IS NULL").drop("reason")))
+    # typed values take less room than their text when the versions of a row are brought together
+    typed = typed_export(judged.where("reason IS NULL")).drop("source_file", "bad_fields")
+    rows = current_versions(typed).drop("exported_at")
     rows = rows.withColumn("_line", F.concat("order_id", F.lit("-"), F.col("row_id").cast("string"))).withColumn(_PLACE, _place())
-    rows = staged(rows, "accepted_lines")
+    rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "accepted_lines")
     # the load is mostly far smaller than the fact; looked up this way round, the fact stays where it is
     loaded = star.fact.select(clean("order_line_key").alias("_line")).join(rows.select("_line"), "_line", "left_semi").distinct()
-    rows = _with_key(rows.join(loaded, "_line", "left_anti"), star.customers, "customer_key", clean("customer_id"), "customer_id")
-    rows = _with_key(rows, star.products, "product_key", clean("product_id"), "product_id")
-    lines = staged(_with_key(rows, star.locations, "location_key", _place(), _PLACE), "matched_lines")
+    # only what is looked up moves from dimension to dimension; the lines' other columns join it once
+    keys = rows.select("_row", "_line", "customer_id", "product_id", _PLACE).join(loaded, "_line", "left_anti").drop("_line")
+    for dimension, key, natural, column in (
+        (star.locations, "location_key", _place(), _PLACE),
+        (star.customers, "customer_key", clean("customer_id"), "customer_id"),
+        (star.products, "product_key", clean("product_id"), "product_id"),
+    ):
+        keys = _with_key(keys, dimension, key, natural, column, heavy_keys(rows, column))
+    lines = staged(rows.join(keys, "_row").drop("_row"), "matched_lines")
 
     days = lines.select(F.col("order_date").alias("date_key")).distinct().join(star.dates, "date_key", "left_anti")
     additions = {

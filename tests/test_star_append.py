@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from starmart.plans import publishing
+from starmart.plans import publishing, star_append
 from starmart.plans.quality import DataQualityError, orphan_keys
 from starmart.plans.star_append import append_export, extended_star
 from starmart.schema import DIM_CUSTOMERS, DIM_DATE, DIM_LOCATIONS, DIM_PRODUCTS, EXPORT_TEXT_COLUMNS, FACT_SALES, ORDER_EXPORT
@@ -49,6 +49,14 @@ def test_only_new_lines_are_appended_and_all_have_parents(spark, star, tmp_path)
     assert extended_star(spark, star, target).fact.count() == 5
 
 
+def test_only_keys_move_from_dimension_to_dimension(spark, star, tmp_path, monkeypatch):
+    looked_up, with_key = [], star_append._with_key
+    monkeypatch.setattr(star_append, "_with_key", lambda lines, *rest: looked_up.append(set(lines.columns)) or with_key(lines, *rest))
+    assert append_export(spark, _export(spark, {"row_id": 7}), star, str(tmp_path / "added")).count() == 1
+    assert len(looked_up) == 3
+    assert not set.union(*looked_up) & {"customer_name", "product_name", "sales", "profit", "city", "ship_mode"}
+
+
 def test_reports_are_published_together_or_not_at_all(spark, star, tmp_path, monkeypatch):
     target = str(tmp_path / "reports")
     bad = spark.createDataFrame([("X", "O2", date(2024, 1, 1), None, None, "gone", "P1", "L1", None, 1, D(5), D(0), D(1))], FACT_SALES)
