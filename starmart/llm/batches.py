@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 
 #: What a task works out for a text can take many times the text's room, so only so many texts are handled at once.
 TEXTS = 500
@@ -15,3 +16,10 @@ def small(batches: Iterator[pd.DataFrame], rows: int = TEXTS) -> Iterator[pd.Dat
     for batch in batches:
         for i in range(0, len(batch), rows):
             yield batch.iloc[i: i + rows].reset_index(drop=True)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS) -> Iterator[pa.RecordBatch]:
+    """``small`` for Arrow batches, which are cut without a copy."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)

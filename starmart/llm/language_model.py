@@ -24,11 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.llm.batches import small
-from starmart.llm.tokens import token_ids, tokenizer_file, word_ids
+from starmart.llm.batches import slices
+from starmart.llm.tokens import tokenizer_file, word_ids
 from starmart.session import staged
 
 #: Size of the hidden layer, and how often an id counts that the corpus doesn't have.
@@ -37,7 +39,7 @@ _AROUND = (-2, -1, 1, 2)
 #: Ids in a step of training, and ids scored at once.
 _STEP, _AT_ONCE = 2048, 8192
 #: The nodes nearest the root are on most ways, so for these all ids are computed together.
-_BUSY = 256
+_BUSY = 64
 
 
 @dataclass
@@ -82,11 +84,11 @@ def huffman(counts: np.ndarray) -> tuple[Tree, np.ndarray]:
 
 
 def _add_up(rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and the sum of the rows of each."""
-    order = np.argsort(key, kind="stable")
-    key = key[order]
+    """The distinct keys and the sum of the rows of each; if there are more keys, the rows repeat."""
+    order = np.argsort(key)
+    key = key.take(order)
     begin = np.flatnonzero(np.diff(key, prepend=-1))
-    return key[begin], np.add.reduceat(rows[order], begin, axis=0)
+    return key.take(begin), np.add.reduceat(rows.take(order % len(rows), axis=0), begin, axis=0)
 
 
 @dataclass
@@ -110,7 +112,8 @@ class Model:
         """The log-odds of turn 1 at each step."""
         busy, rare = np.flatnonzero(node < _BUSY), np.flatnonzero(node >= _BUSY)
         out = np.empty(len(row), hidden.dtype)
-        out[busy] = (hidden @ self.outside[:_BUSY].T)[row[busy], node[busy]]
+        at_busy = hidden @ self.outside[:_BUSY].T
+        out[busy] = at_busy.ravel().take(row[busy] * at_busy.shape[1] + node[busy])
         out[rare] = np.einsum("ij,ij->i", hidden.take(row[rare], axis=0), self.outside.take(node[rare], axis=0))
         return out
 
@@ -130,8 +133,9 @@ class Learner:
         self.learnt = {name: np.full(len(getattr(start, name)), 1e-2, np.float32) for name in ("inside", "outside")}
 
     def _descend(self, name: str, rows: np.ndarray, total: np.ndarray) -> None:
-        self.learnt[name][rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
-        getattr(self.model, name)[rows] -= self.rate * total / np.sqrt(self.learnt[name][rows])[:, None]
+        learnt = self.learnt[name].take(rows) + np.einsum("ij,ij->i", total, total) / total.shape[1]
+        self.learnt[name][rows] = learnt
+        getattr(self.model, name)[rows] -= total * (self.rate / np.sqrt(learnt))[:, None]
 
     def learn(self, around: np.ndarray, ids: np.ndarray) -> None:
         inside, hidden = self.model._hidden(around)
@@ -140,7 +144,7 @@ class Learner:
         outside = self.model.outside
         busy, rare = np.flatnonzero(node < _BUSY), np.flatnonzero(node >= _BUSY)
         at_busy = np.zeros((len(ids), min(_BUSY, len(outside))), np.float32)
-        at_busy[row[busy], node[busy]] = wrong[busy]
+        at_busy.ravel()[row[busy] * at_busy.shape[1] + node[busy]] = wrong[busy]
         back = at_busy @ outside[:_BUSY]
         busy_total = at_busy.T @ hidden
         if len(rare):
@@ -150,7 +154,7 @@ class Learner:
             self._descend("outside", *_add_up(wrong * hidden.take(row, axis=0), node))
         self._descend("outside", np.arange(len(busy_total)), busy_total)
         back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
-        self._descend("inside", *_add_up(np.tile(back, (4, 1)), inside.T.ravel()))
+        self._descend("inside", *_add_up(back, inside.T.ravel()))
 
 
 def _windows(texts: list[np.ndarray], outside: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,37 +165,38 @@ def _windows(texts: list[np.ndarray], outside: int) -> tuple[np.ndarray, np.ndar
     return line[at], np.stack([line[at + i] for i in _AROUND], axis=1)
 
 
-def _ids(cell: bytes) -> np.ndarray:
-    return np.frombuffer(cell, "<u4").astype(np.int64)
+def _ids(cells: pa.BinaryArray) -> list[np.ndarray]:
+    return [np.frombuffer(cell, "<u4").astype(np.int64) for cell in cells.to_pylist()]
 
 
 def encoded(docs: DataFrame, id_col: str, text_col: str, tokenizer: str) -> DataFrame:
     """id, n_words and ids of each text, written once for all that reads them."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    @F.pandas_udf("long")
-    def n_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: len(t.encode("utf-8", "surrogatepass").split())).astype("int64")  # at ASCII white space
+    def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer)
+        for part in slices(batches):
+            texts = part.column("text").to_pylist()
+            n_words = [len(t.encode("utf-8", "surrogatepass").split()) for t in texts]  # at ASCII white space
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(n_words, pa.int64()), pa.array(map(words.encode, texts), pa.binary())], ["id", "n_words", "ids"])
 
-    return staged(docs.select(F.col(id_col).alias("id"), n_words(text).alias("n_words"), token_ids(text, tokenizer).alias("ids")),
-                  "model_ids")
+    schema = T.StructType([rows.schema["id"]]).add("n_words", "long").add("ids", "binary")
+    return staged(rows.mapInArrow(encode_part, schema), "model_ids")
 
 
 def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) -> Model:
     """A model of texts given by their ``ids``."""
     size = word_ids(tokenizer).tokenizer.get_vocab_size()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(size, np.int64)
-        for batch in batches:
-            for cell in batch["ids"]:
-                if len(cell):
-                    found, times = np.unique(np.frombuffer(cell, "<u4"), return_counts=True)
-                    n[found] += times
-        yield pd.DataFrame({"token": np.flatnonzero(n), "n": n[n > 0]})
+        for part in slices(batches):
+            n += np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"), minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["token", "n"])
 
     ids = texts.select("ids")
-    found = ids.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    found = ids.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full(size, UNSEEN)
     counts[found["token"].to_numpy(np.int64)] = found["n"]
     tree, odds = huffman(counts)
@@ -203,17 +208,16 @@ def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) ->
     for _ in range(rounds):
         start = model
 
-        def train_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def train_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Learner(start, rate), 0
-            for batch in batches:
-                for i in range(0, len(batch), 256):
-                    word, around = _windows([_ids(x) for x in batch["ids"].iloc[i: i + 256]], start.n_ids)
-                    for j in range(0, len(word), _STEP):
-                        own.learn(around[j: j + _STEP], word[j: j + _STEP])
-                    seen += len(word)
+            for part in slices(batches, 256):
+                word, around = _windows(_ids(part.column("ids")), start.n_ids)
+                for j in range(0, len(word), _STEP):
+                    own.learn(around[j: j + _STEP], word[j: j + _STEP])
+                seen += len(word)
             if seen:
-                yield pd.DataFrame({"n": [float(seen)], "inside": [own.model.inside.astype("<f4").tobytes()],
-                                    "outside": [own.model.outside.astype("<f4").tobytes()]})
+                learnt = [pa.array([x.astype("<f4").tobytes()]) for x in (own.model.inside, own.model.outside)]
+                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), *learnt], ["n", "inside", "outside"])
 
         def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             n, sums = 0.0, [0.0, 0.0]
@@ -228,7 +232,7 @@ def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) ->
         # so that neither a task nor the driver gets the parts of all tasks
         tasks = ids.sparkSession.sparkContext.defaultParallelism  # a part is large, so one for each core, not for each partition
         groups = max(1, int(tasks ** 0.5))
-        few = ids.coalesce(tasks).mapInPandas(train_part, kind).repartition(groups).mapInPandas(average, kind).toPandas()
+        few = ids.coalesce(tasks).mapInArrow(train_part, kind).repartition(groups).mapInPandas(average, kind).toPandas()
         for mean in average(iter([few])):
             model = Model(tokenizer, tree, *(np.frombuffer(mean[c][0], "<f4").reshape(s).copy()
                                              for c, s in zip(("inside", "outside"), shapes)))
@@ -238,22 +242,20 @@ def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) ->
 def judge(texts: DataFrame, model: Model) -> DataFrame:
     """id, n_words, log_likelihood and mean_log_likelihood of texts given by id, n_words and ``ids``."""
 
-    def score_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small(batches):
-            sizes, total = batch["ids"].map(len).to_numpy(np.int64) // 4, np.zeros(len(batch))
-            first = 0
-            while first < len(batch):  # texts together until there is enough to do at once
-                last = first + max(1, int(np.searchsorted(np.cumsum(sizes[first:]), 16 * _AT_ONCE)))
-                word, around = _windows([_ids(x) for x in batch["ids"].iloc[first:last]], model.n_ids)
-                log_p = np.empty(len(word))
-                for i in range(0, len(word), _AT_ONCE):
-                    log_p[i: i + _AT_ONCE] = model.log_p(around[i: i + _AT_ONCE], word[i: i + _AT_ONCE])
-                total[first:last] = np.bincount(np.repeat(np.arange(len(sizes[first:last])), sizes[first:last]), log_p, len(sizes[first:last]))
-                first = last
-            yield pd.DataFrame({"id": batch["id"], "n_words": batch["n_words"], "log_likelihood": np.where(batch["n_words"] > 0, total, 0.0)})
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInPandas(score_part, f"id {kind}, n_words long, log_likelihood double")
+    def score_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 256):
+            own = _ids(part.column("ids"))
+            word, around = _windows(own, model.n_ids)
+            log_p = np.empty(len(word))
+            for i in range(0, len(word), _AT_ONCE):
+                log_p[i: i + _AT_ONCE] = model.log_p(around[i: i + _AT_ONCE], word[i: i + _AT_ONCE])
+            total = np.bincount(np.repeat(np.arange(len(own)), [len(x) for x in own]), log_p, len(own))
+            n_words = part.column("n_words")
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), n_words, pa.array(np.where(n_words.to_numpy() > 0, total, 0.0))], ["id", "n_words", "log_likelihood"])
+
+    schema = T.StructType([texts.schema["id"]]).add("n_words", "long").add("log_likelihood", "double")
+    return (texts.mapInArrow(score_part, schema)
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 

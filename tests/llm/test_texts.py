@@ -8,12 +8,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starmart.llm import id_files, language_model, minhash, mixing, packing, passages, quality, queries, tokens
+from starmart.llm import batches, id_files, language_model, minhash, mixing, packing, passages, quality, queries, tokens
 
 COLUMNS = "doc_id long, text string, lang string, source string, key string, id long"
 
@@ -290,6 +291,13 @@ def test_training_reaches_every_word(spark):
     assert mean(1) > -0.4 > mean(0)
 
 
+def test_batches_are_cut_without_a_copy():
+    batch = pa.RecordBatch.from_pydict({"text": ["a", None, "c", "d", "e"]})
+    parts = list(batches.slices(iter([batch]), 2))
+    assert [x for part in parts for x in part.column("text").to_pylist()] == ["a", None, "c", "d", "e"]
+    assert {part.column("text").buffers()[2].address for part in parts} == {batch.column("text").buffers()[2].address}
+
+
 def test_crc_of_pieces_covers_each_document(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.where("doc_id IS NOT NULL").select("doc_id", tokens.token_ids(F.col("text"), path, 2).alias("ids"))
