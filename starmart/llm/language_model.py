@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.batches import slices
+from starmart.llm.batches import slices, spread
 from starmart.llm.tokens import tokenizer_file, word_ids
 from starmart.session import staged
 
@@ -232,7 +232,7 @@ def fit(texts: DataFrame, tokenizer: str, rounds: int = 1, rate: float = 0.1) ->
         # so that neither a task nor the driver gets the parts of all tasks
         tasks = ids.sparkSession.sparkContext.defaultParallelism  # a part is large, so one for each core, not for each partition
         groups = max(1, int(tasks ** 0.5))
-        few = ids.coalesce(tasks).mapInArrow(train_part, kind).repartition(groups).mapInPandas(average, kind).toPandas()
+        few = spread(ids, tasks).mapInArrow(train_part, kind).repartition(groups).mapInPandas(average, kind).toPandas()
         for mean in average(iter([few])):
             model = Model(tokenizer, tree, *(np.frombuffer(mean[c][0], "<f4").reshape(s).copy()
                                              for c, s in zip(("inside", "outside"), shapes)))

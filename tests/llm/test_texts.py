@@ -298,6 +298,13 @@ def test_batches_are_cut_without_a_copy():
     assert {part.column("text").buffers()[2].address for part in parts} == {batch.column("text").buffers()[2].address}
 
 
+def test_rows_are_spread_over_all_tasks(spark):
+    rows = spark.range(0, 1600, 1, 16).where("id < 400")  # only the first four of 16 partitions have rows
+    sizes = batches.spread(rows, 4).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and all(80 <= r["count"] <= 120 for r in sizes)
+    assert batches.spread(rows, 16).rdd.getNumPartitions() == 16
+
+
 def test_crc_of_pieces_covers_each_document(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = docs.where("doc_id IS NOT NULL").select("doc_id", tokens.token_ids(F.col("text"), path, 2).alias("ids"))
