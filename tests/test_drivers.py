@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from starmart import session
 from starmart.functions import money
 from starmart.plans import cleaning, drivers, kpis, quality, restatements
 from starmart.sources.tables import Star
@@ -71,3 +72,13 @@ def test_a_cleaned_star_passes_its_checks(spark, data_dir, tmp_path):
     outcomes = cleaning.clean_star(spark, Star(*tables), str(tmp_path))  # raises an error if any check finds something
     assert outcomes.count() == tables[0].count()
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == outcomes.where("outcome != 'kept'").count() > 0
+
+
+def test_cleaning_stores_no_second_copy_of_trusted_rows(spark, data_dir, tmp_path, monkeypatch):
+    tables = [spark.read.parquet(f"{data_dir}/odd/{t}.parquet") for t in ("fact_sales", "dim_customers", "dim_products", "dim_locations", "dim_date")]
+    stored = []
+    monkeypatch.setattr(cleaning, "staged", lambda df, job: stored.append(session.staged(df, job)) or stored[-1])
+    cleaning.clean_star(spark, Star(*tables), str(tmp_path))
+    copies = [x for x in stored if "sales_amount" in x.columns]
+    shared = tables[0].groupBy("order_line_key").count().where("count > 1").agg(F.sum("count")).first()[0] or 0
+    assert sum(x.count() for x in copies) <= shared < tables[0].count()
