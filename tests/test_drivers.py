@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart import session
 from starmart.functions import money
 from starmart.plans import cleaning, drivers, kpis, quality, restatements
+from starmart.schema import DIM_CUSTOMERS, DIM_DATE, DIM_LOCATIONS, DIM_PRODUCTS, FACT_SALES
 from starmart.sources.tables import Star
 
 
@@ -74,11 +75,17 @@ def test_a_cleaned_star_passes_its_checks(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == outcomes.where("outcome != 'kept'").count() > 0
 
 
-def test_cleaning_stores_no_second_copy_of_trusted_rows(spark, data_dir, tmp_path, monkeypatch):
-    tables = [spark.read.parquet(f"{data_dir}/odd/{t}.parquet") for t in ("fact_sales", "dim_customers", "dim_products", "dim_locations", "dim_date")]
+def test_cleaning_stores_no_second_copy_of_trusted_rows(spark, tmp_path, monkeypatch):
+    day = date(2024, 1, 1)
+    line = lambda key, customer="C1", sales=9: (key, "O1", day, day, None, customer, "P1", "L1", "Same Day", 1, D(sales), D(0), D(4))
+    fact = [line(f"k{i}") for i in range(20)] + [line("k1"), line("k2", sales=8), line("x", "lost"), line("y", sales=-1)]
+    star = Star(*(spark.createDataFrame(rows, schema) for rows, schema in (
+        (fact, FACT_SALES), ([("C1", "ID1", "Ann", "Consumer", day, 10)], DIM_CUSTOMERS),
+        ([("P1", "PID1", "Desk", "Furniture", "Tables", D(5), D(9))], DIM_PRODUCTS),
+        ([("L1", "France", "Central", "Ile", "Paris", "75001", "EU")], DIM_LOCATIONS),
+        ([(day, "Mon", "Monday", 1, 1, "January", 1, 2024, False, 2024)], DIM_DATE))))
     stored = []
     monkeypatch.setattr(cleaning, "staged", lambda df, job: stored.append(session.staged(df, job)) or stored[-1])
-    cleaning.clean_star(spark, Star(*tables), str(tmp_path))
-    copies = [x for x in stored if "sales_amount" in x.columns]
-    shared = tables[0].groupBy("order_line_key").count().where("count > 1").agg(F.sum("count")).first()[0] or 0
-    assert sum(x.count() for x in copies) <= shared < tables[0].count()
+    outcomes = cleaning.clean_star(spark, star, str(tmp_path)).groupBy("outcome").count().collect()
+    assert dict(map(tuple, outcomes)) == {"kept": 19, "copy": 1, "conflict": 2, "orphan": 1, "negative": 1}
+    assert sum(x.count() for x in stored if "sales_amount" in x.columns) == 4  # the lines that share a key
