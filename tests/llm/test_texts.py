@@ -282,6 +282,35 @@ def test_all_ids_share_a_probability_of_one():
     assert np.isclose(np.exp(model.log_p(around, np.arange(n))).sum(), 1)
 
 
+def test_a_step_of_training_equals_one_id_after_the_other():
+    rng, n, rate = np.random.default_rng(2), 300, 0.1
+    counts = 1000 / np.arange(1, n + 1)
+    tree, odds = language_model.huffman(counts)
+    shape = language_model.HIDDEN
+    inside = rng.normal(0, 0.3, (4 * (n + 1), shape)).astype(np.float32)
+    outside = np.concatenate([rng.normal(0, 0.3, (n - 1, shape)), odds[:, None]], axis=1).astype(np.float32)
+    texts = [rng.choice(n, size, p=counts / counts.sum()) for size in (700, 1, 300)]
+    learner = language_model.Learner(language_model.Model("", tree, inside, outside), rate)
+    learner.learn(np.concatenate([[n, n], *(x for text in texts for x in (text, [n, n]))]))
+
+    asked_inside, asked_outside = np.zeros(inside.shape), np.zeros(outside.shape)
+    for text in texts:
+        padded = [n, n, *text, n, n]
+        for i, leaf in enumerate(text):
+            rows = [place * (n + 1) + padded[i + at] for place, at in enumerate((0, 1, 3, 4))]
+            hidden = np.append(np.tanh(inside[rows].astype(float).sum(axis=0)), 1)
+            back = np.zeros(shape + 1)
+            for step in range(tree.first[leaf], tree.first[leaf + 1]):
+                node, turn = tree.node[step], float(tree.turn[step])
+                wrong = -turn / (1 + np.exp(turn * (hidden @ outside[node])))
+                asked_outside[node] += wrong * hidden
+                back += wrong * outside[node]
+            for row in rows:
+                asked_inside[row] += back[:-1] * (1 - hidden[:-1] ** 2)
+    for got, start, asked in zip(learner.learnt(), (inside, outside), (asked_inside, asked_outside)):
+        assert np.allclose(got, start - rate * asked / np.sqrt(0.01 + (asked ** 2).mean(axis=1, keepdims=True)), atol=1e-5)
+
+
 def test_training_reaches_every_word(spark):
     # one word in eight is always the same, so that a model which sees only those never learns the pairs between them
     rng = random.Random(6)
